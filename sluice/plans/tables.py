@@ -68,6 +68,17 @@ class VersionedTable:
         self._register(target)
         return target
 
+    def write_version(self, df: DataFrame, version: int, sort_by: str | None = None) -> str:
+        """Write ``df`` as version ``version``; a version already committed is left as it is."""
+        target = self._dir(version)
+        if version in self.versions():
+            return target
+        out = df.sortWithinPartitions(sort_by) if sort_by else df
+        # An earlier attempt of this version that died before committing is overwritten.
+        out.write.mode("overwrite").parquet(target)
+        self._register(target)
+        return target
+
     def _register(self, location: str) -> None:
         if not self.name:
             return

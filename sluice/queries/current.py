@@ -137,3 +137,8 @@ def catch_up_single_merge(spark: SparkSession, root: str, since: dt.date = CATCH
     return out.select("order_id", "customer_id", "product", "category", "quantity", "price", "total",
                       "discount_percent", "discount_amount", "order_date", "ship_date", "sale_date",
                       "final_price", "promo_code", "sales_channel")
+
+
+def scd1_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table after every batch-day folder has been merged in date order."""
+    return current_state(spark, root)

@@ -205,3 +205,8 @@ def approx_distinct_customers_daily(spark: SparkSession, root: str, rsd: float =
     """Approximate distinct customers per day in the curated history (HyperLogLog++)."""
     gold = curate(_rows(spark, root)).filter(F.col("customer_id").isNotNull())
     return gold.groupBy("sale_date").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+
+
+def transform_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of every batch-day folder as a cleaned, silver-shaped row with its lineage."""
+    return _rows(spark, root)

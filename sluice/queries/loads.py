@@ -178,3 +178,25 @@ def warehouse_gold_reconcile(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("warehouse_rows") == 0, "missing")
               .when(F.col("warehouse_rows") < F.col("gold_rows"), "partial").otherwise("duplicated"))
     return out.select("sale_date", "gold_rows", "warehouse_rows", status.alias("status"))
+
+
+# -- DuckDB statements of the same results, over the snapshot tables ----------------
+
+LEDGER_FROM_MARKERS_SQL = """
+SELECT 'sales' AS dataset, batch_date, timezone('UTC', written_at) AS marked_at
+FROM (SELECT *, CAST(try_strptime(regexp_extract(marker_key,
+        '^markers/sales_loaded/([0-9]{2}-[0-9]{2}-[0-9]{4})\\.marker$', 1), '%d-%m-%Y') AS DATE) AS batch_date
+      FROM load_markers)
+WHERE batch_date IS NOT NULL
+"""
+
+MARKER_LOAD_RECONCILE_SQL = f"""
+WITH ledger AS (SELECT DISTINCT batch_date FROM ({LEDGER_FROM_MARKERS_SQL})),
+copies AS (
+  SELECT batch_label, count(*) AS attempts, arg_max(status, statement_seq) AS last_status,
+         bool_or(status = 'FINISHED') AS finished
+  FROM warehouse_statements WHERE kind = 'copy' GROUP BY batch_label)
+SELECT l.batch_date, coalesce(c.attempts, 0) AS attempts, c.last_status,
+       NOT coalesce(c.finished, false) AS needs_reload
+FROM ledger l LEFT JOIN copies c ON c.batch_label = strftime(l.batch_date, '%d-%m-%Y')
+"""
