@@ -170,7 +170,8 @@ class Deliveries:
         typed = set(self.rules.typed_columns)
         names = [c for c, _ in self.column_order(folders) if c not in typed]
         if not names:
-            return records.select("folder", F.create_map().cast("map<string,string>").alias("kinds")).distinct()
+            return records.select("folder").distinct().select(
+                "folder", F.create_map().cast("map<string,string>").alias("kinds"))
         aggs = []
         for i, c in enumerate(names):
             v = F.try_element_at(F.col("fields"), F.lit(c))
