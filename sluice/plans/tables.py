@@ -170,6 +170,17 @@ class WarehouseTable:
         finally:
             self.spark.conf.set(key, old)
 
+    def clear_day(self, day) -> None:
+        """Empty one day's partition, as after a failed load."""
+        schema = T.StructType([f for f in self.rows().schema.fields if f.name != self.day])
+        view = f"empty_{abs(hash((self.name, str(day))))}"
+        self.spark.createDataFrame([], schema).createOrReplaceTempView(view)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.day} = DATE'{day.isoformat()}') "
+                           f"SELECT * FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def _select(self, gold: DataFrame) -> DataFrame:
         typed = cast_to_warehouse(gold)
         return typed.select(*[F.col(f"`{c}`") for c in self.columns()])

@@ -85,9 +85,9 @@ def republish_watermark_batch(spark: SparkSession, root: str, day: dt.date = WAT
     # Lose the day's curated folder, ledger entry and warehouse rows, as after a failed load.
     delete_path(spark, f"{job.config.gold_path}/sale_date={day.isoformat()}")
     job.ledger.remove(SALES.dataset, [day])
-    keep = job.warehouse.rows().filter(F.col("sale_date") != F.lit(day))
-    job.warehouse.replace_days(keep.limit(0))
-    spark.sql(f"ALTER TABLE {job.config.warehouse_table} DROP IF EXISTS PARTITION (sale_date = '{day.isoformat()}')")
+    job.warehouse.clear_day(day)
+    if job.warehouse.rows().filter(F.col("sale_date") == F.lit(day)).count():
+        raise RuntimeError("the warehouse day was not emptied")
     job.run(_source(spark, root, until=day))
     loaded = job.warehouse.rows().filter(F.col("sale_date") == F.lit(day)).count()
     gold = job.gold().filter(F.col("sale_date") == F.lit(day))
