@@ -30,11 +30,15 @@ LINEAGE = ["folder", "file_name", "line_no"]
 
 
 def _raw(c: str) -> Column:
-    return F.try_element_at(F.col("fields"), F.lit(c))
+    return F.col(f"`_raw_{c}`")
 
 
 def _has(c: str) -> Column:
-    return F.map_contains_key(F.col("fields"), F.lit(c))
+    return F.col(f"`_has_{c}`")
+
+
+def _kind(c: str) -> Column:
+    return F.col(f"`_kind_{c}`")
 
 
 def extra_columns(columns: Iterable[str], rules: SalesRules = SALES) -> list[str]:
@@ -52,11 +56,30 @@ def measure(c: str, rules: SalesRules = SALES) -> Column:
 
 
 def text_value(c: str) -> Column:
-    return inferred_text(_raw(c), F.try_element_at(F.col("kinds"), F.lit(c)))
+    return inferred_text(_raw(c), _kind(c))
+
+
+def used_columns(rules: SalesRules = SALES, extras: Iterable[str] = ()) -> tuple[list[str], list[str], list[str]]:
+    """(every column the cleaning reads, the free-text ones among them, the defaulted measures)."""
+    names = [rules.key, *rules.text_columns, *rules.measures, *rules.date_columns]
+    names += [c for c in extra_columns(extras, rules) if c not in names]
+    text = [c for c in names if c in rules.text_columns or c in extra_columns(extras, rules)]
+    return names, text, list(rules.default_map)
+
+
+def flatten(records: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
+    """Records holding a ``fields`` map (and optionally ``kinds``) as flat ``_raw_``/``_has_``/``_kind_`` columns."""
+    names, text, presence = used_columns(rules, extras)
+    has_kinds = "kinds" in records.columns
+    cols = [F.col(c) for c in records.columns if c not in ("fields", "kinds")]
+    cols += [F.col("fields")[c].alias(f"_raw_{c}") for c in names]
+    cols += [F.map_contains_key("fields", F.lit(c)).alias(f"_has_{c}") for c in presence]
+    cols += [(F.col("kinds")[c] if has_kinds else F.lit(None).cast("string")).alias(f"_kind_{c}") for c in text]
+    return records.select(*cols)
 
 
 def silver_expressions(rules: SalesRules = SALES, extras: Iterable[str] = ()) -> list[Column]:
-    """The projection from a typed record to a silver row."""
+    """The projection from a flattened record (see ``flatten``) to a silver row."""
     rate = clamp(measure(rules.rate, rules))
     total = measure(rules.total, rules)
     day = F.col("batch_date")
@@ -79,9 +102,18 @@ def silver_expressions(rules: SalesRules = SALES, extras: Iterable[str] = ()) ->
     return ordered
 
 
+def transform_flat(flat: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
+    """Flat rows (``_raw_``/``_has_``/``_kind_`` columns) to silver rows, keeping the lineage columns."""
+    _, text, _ = used_columns(rules, extras)
+    missing = [c for c in text if f"_kind_{c}" not in flat.columns]
+    if missing:
+        flat = flat.withColumns({f"_kind_{c}": F.lit(None).cast("string") for c in missing})
+    return flat.select(*LINEAGE, *silver_expressions(rules, extras))
+
+
 def transform_records(records: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
-    """Typed records to silver rows, keeping folder, file_name and line_no for lineage."""
-    return records.select(*LINEAGE, *silver_expressions(rules, extras))
+    """Records with a ``fields`` map to silver rows, keeping folder, file_name and line_no."""
+    return transform_flat(flatten(records, rules, extras), rules, extras)
 
 
 def silver_columns(df: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _measure_cells(spark: SparkSession, root: str) -> DataFrame:
     recs = Snapshot(spark, root).deliveries().records()
     cells = F.array(*[F.struct(F.lit(m).alias("measure"),
                                F.map_contains_key("fields", F.lit(m)).alias("present"),
-                               F.try_element_at("fields", F.lit(m)).alias("text"))
+                               F.col("fields")[m].alias("text"))
                       for m in SALES.measures])
     return recs.select(F.col("batch_date").alias("sale_date"), F.inline(cells)).filter("present")
 
@@ -97,7 +97,7 @@ def discount_clamp_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per day, discounts before clamping: below zero, above one, NaN, NULL, defaulted, in range."""
     recs = Snapshot(spark, root).deliveries().records()
     present = F.map_contains_key("fields", F.lit(SALES.rate))
-    v = F.try_element_at("fields", F.lit(SALES.rate)).try_cast("double")
+    v = F.col("fields")[SALES.rate].try_cast("double")
     nan = F.isnan(v)
     return recs.groupBy(F.col("batch_date").alias("sale_date")).agg(
         F.count_if(present & (v < 0)).alias("below_zero"),

@@ -54,8 +54,11 @@ class Deliveries:
         raw = lines.select("folder", "file_name", "line_no", "line")
         if folders is not None:
             raw = raw.filter(F.col("folder").isin(list(folders)))
-        # Copies repeat all four columns, so a plain hash aggregate drops them.
-        self.lines = raw.distinct()
+        # Copies repeat all four columns, so a plain hash aggregate drops them. Hash
+        # partitioning on the line's key first satisfies that aggregate's
+        # distribution, so it runs after this one exchange in parallel instead of
+        # map-side in the scan tasks, where copies are too rare to pay off.
+        self.lines = raw.repartition(*LINE_KEYS).distinct()
         self._info: list[Row] | None = None
 
     # -- folders -------------------------------------------------------------
@@ -126,6 +129,42 @@ class Deliveries:
 
     # -- rows ----------------------------------------------------------------
 
+    def _parsed(self, folders: list[str], positions: list[str] = ()) -> DataFrame:
+        """Data lines of ``folders`` parsed once, joined with their folder's small metadata row.
+
+        Columns: folder, file_name, line_no, batch_date, file_path, names,
+        values (the cells by position), ok (false when the folder's files
+        disagree on the header or its names collide), and ``p_<name>``: the
+        1-based position of each requested column in the folder's header.
+        """
+        info_rows = []
+        for r in self.folder_info():
+            if r.folder not in folders:
+                continue
+            names = list(r.names)
+            ok = r.headers == 1 and len(set(names)) == len(names)
+            info_rows.append((r.folder, r.batch_date, ok, names,
+                              *[names.index(c) + 1 if c in names else None for c in positions]))
+        schema = ", ".join(["folder string", "batch_date date", "ok boolean", "names array<string>"]
+                           + [f"`p_{c}` int" for c in positions])
+        info = self.spark.createDataFrame(info_rows, schema)
+        width = self.width()
+        cells = ", ".join(f"c{i} STRING" for i in range(width))
+        data = self.lines.filter((F.col("line_no") > 1) & F.col("folder").isin(folders))
+        # Parse once per line in its own projection; cells are read from the
+        # parsed struct afterwards, so the parser never runs once per field.
+        parsed = data.select("folder", "file_name", "line_no", F.from_csv(F.col("line"), cells, CSV_OPTIONS).alias("cells"))
+        values = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
+        return parsed.join(F.broadcast(info), "folder").select(
+            "folder", "file_name", "line_no", "batch_date",
+            F.concat_ws("/", F.lit(self.landing_uri), "folder", "file_name").alias("file_path"),
+            "names", values.alias("values"), "ok", *[f"p_{c}" for c in positions])
+
+    @staticmethod
+    def _refuse_bad_folder(value):
+        return F.when(~F.col("ok"), F.raise_error(F.concat(
+            F.lit("folder "), F.col("folder"), F.lit(" has differing or colliding headers")))).otherwise(value)
+
     def records(self, folders: list[str] | None = None) -> DataFrame:
         """One row per data line of the given folders (all batch-day folders by default).
 
@@ -136,67 +175,62 @@ class Deliveries:
         """
         if folders is None:
             folders = self.batch_folders()
-        info = self.folder_table(folders).select("folder", "batch_date", "headers", "names")
-        width = self.width()
-        schema = ", ".join(f"c{i} STRING" for i in range(width))
-        data = self.lines.filter((F.col("line_no") > 1) & F.col("folder").isin(folders))
-        # Parse once per line in its own projection; the fields are read from
-        # the parsed struct afterwards, so the parser never runs per field.
-        parsed = data.select("folder", "file_name", "line_no",
-                             F.from_csv(F.col("line"), schema, CSV_OPTIONS).alias("cells"))
-        values = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
-        fields = F.map_from_arrays(F.col("names"), F.slice(values, 1, F.size("names")))
-        checked = F.when(
-            F.col("headers") > 1,
-            F.raise_error(F.concat(F.lit("files of folder "), F.col("folder"), F.lit(" have differing headers"))),
-        ).otherwise(fields)
-        return parsed.join(F.broadcast(info), "folder").select(
-            "folder",
-            "file_name",
-            "line_no",
-            "batch_date",
-            F.concat_ws("/", F.lit(self.landing_uri), "folder", "file_name").alias("file_path"),
-            checked.alias("fields"),
-        )
+        parsed = self._parsed(folders)
+        fields = F.map_from_arrays(F.col("names"), F.slice("values", 1, F.size("names")))
+        return parsed.select("folder", "file_name", "line_no", "batch_date", "file_path",
+                             self._refuse_bad_folder(fields).alias("fields"))
 
-    def value_kinds(self, records: DataFrame, folders: list[str] | None = None) -> DataFrame:
-        """Per folder, what type inference would make of each free-text column.
+    def flat(self, folders: list[str], names: list[str], presence: list[str] = ()) -> DataFrame:
+        """Data lines with each named column as ``_raw_<name>`` (NULL when the folder lacks it).
 
-        Output: folder, kinds (column name to ``integer``, ``double``,
-        ``boolean`` or ``string``). Columns whose type the rules fix are left
-        out. One aggregate per folder with three flags per column, combined
-        map-side, so the shuffle carries one small row per folder and task.
+        ``_has_<name>`` tells, for the names in ``presence``, whether the
+        folder's header has the column. Cells are read by a position resolved
+        once per folder, so no per-row map is built.
+        """
+        parsed = self._parsed(folders, list(dict.fromkeys([*names, *presence])))
+        cols = [F.element_at("values", F.col(f"`p_{c}`")) for c in names]
+        if cols:
+            cols[0] = self._refuse_bad_folder(cols[0])
+        return parsed.select(
+            "folder", "file_name", "line_no", "batch_date", "file_path",
+            *[c.alias(f"_raw_{n}") for c, n in zip(cols, names)],
+            *[F.col(f"`p_{c}`").isNotNull().alias(f"_has_{c}") for c in presence])
+
+    def value_kinds(self, flat: DataFrame, names: list[str]) -> DataFrame:
+        """Per folder, what type inference would make of each free-text column: ``_kind_<name>``.
+
+        ``integer``, ``double``, ``boolean`` or ``string``; one aggregate per
+        folder with a few flags per column, combined map-side, so the shuffle
+        carries one small row per folder and task.
         """
-        typed = set(self.rules.typed_columns)
-        names = [c for c, _ in self.column_order(folders) if c not in typed]
-        if not names:
-            return records.select("folder").distinct().select(
-                "folder", F.create_map().cast("map<string,string>").alias("kinds"))
         aggs = []
         for i, c in enumerate(names):
-            v = F.try_element_at(F.col("fields"), F.lit(c))
+            v = F.col(f"`_raw_{c}`")
             aggs += [
                 F.bool_and(v.isNull() | v.rlike(INTEGRAL)).alias(f"i{i}"),
                 F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"d{i}"),
                 F.bool_and(v.isNull() | F.lower(v).isin("true", "false")).alias(f"b{i}"),
                 F.count(v).alias(f"n{i}"),
             ]
-        flags = records.groupBy("folder").agg(*aggs)
-        kinds = F.create_map(*[x for i, c in enumerate(names) for x in (
-            F.lit(c), value_kind(F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"b{i}"), F.col(f"n{i}")))])
-        return flags.select("folder", kinds.alias("kinds"))
-
-    def typed_records(self, folders: list[str] | None = None) -> DataFrame:
-        """Records with the inferred kinds of their folder attached."""
-        recs = self.records(folders)
-        kinds = self.value_kinds(recs, folders)
-        return recs.join(F.broadcast(kinds), "folder", "left")
+        if not aggs:
+            return flat.select("folder").distinct()
+        flags = flat.groupBy("folder").agg(*aggs)
+        return flags.select("folder", *[
+            value_kind(F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"b{i}"), F.col(f"n{i}")).alias(f"_kind_{c}")
+            for i, c in enumerate(names)])
+
+    def typed_flat(self, folders: list[str], names: list[str], text: list[str], presence: list[str]) -> DataFrame:
+        """Flat rows with the inferred kind of each free-text column attached."""
+        flat = self.flat(folders, names, presence)
+        kinds = self.value_kinds(flat, text)
+        return flat.join(F.broadcast(kinds), "folder", "left")
 
     def transformed(self, folders: list[str] | None = None) -> DataFrame:
         """Cleaned, silver-shaped rows of the given folders (see ``operators.transform``)."""
-        from sluice.operators.transform import transform_records
+        from sluice.operators.transform import transform_flat, used_columns
 
         if folders is None:
             folders = self.batch_folders()
         extras = [c for c, _ in self.column_order(folders)]
-        return transform_records(self.typed_records(folders), self.rules, extras)
+        names, text, presence = used_columns(self.rules, extras)
+        return transform_flat(self.typed_flat(folders, names, text, presence), self.rules, extras)

@@ -67,11 +67,11 @@ def test_latest_delivery_wins_and_null_keys_stay(deliveries):
 
 
 def test_colliding_header_fails_the_read(deliveries):
-    with pytest.raises(Exception, match="(?i)duplicate"):
+    with pytest.raises(Exception, match="colliding"):
         deliveries.records(["tmp"]).collect()
 
 
 def test_differing_headers_in_one_folder_fail(spark):
     files = {("01-01-2025", "a.csv"): "order_id,total\n1,2", ("01-01-2025", "b.csv"): "total,order_id\n3,4"}
-    with pytest.raises(Exception, match="differing headers"):
+    with pytest.raises(Exception, match="differing"):
         Deliveries(lines_frame(spark, files)).records().collect()

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from sluice.operators.gold import rows_for_date, write_gold
+from sluice.operators.transform import used_columns
 from sluice.sources.landed import Deliveries
 from tests.helpers import lines_frame
 
@@ -14,8 +15,10 @@ def _plan(df) -> str:
 def test_cleaning_adds_no_shuffle_and_no_python(spark):
     files = {("01-01-2025", "a.csv"): "order_id,customer_id,total,order_date,ship_date\n1,C,2,2025-01-01,2025-01-02"}
     d = Deliveries(lines_frame(spark, files))
+    folders = d.batch_folders()
+    names, text, presence = used_columns(d.rules, [c for c, _ in d.column_order(folders)])
     cleaned = _plan(d.transformed())
-    parsed = _plan(d.typed_records())
+    parsed = _plan(d.typed_flat(folders, names, text, presence))
     assert "PythonUDF" not in cleaned and "ArrowEvalPython" not in cleaned and "BatchEvalPython" not in cleaned
     assert cleaned.count("Exchange") == parsed.count("Exchange")
 
