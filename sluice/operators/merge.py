@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+_SALT = "__salt"
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -52,19 +53,28 @@ def scd1_merge(target: DataFrame, source: DataFrame, keys: str | Sequence[str] =
     return untouched.unionByName(source.select(*target.columns))
 
 
+def _null_salt(keys: list[str]) -> Column:
+    """A unique value for each row whose key is NULL, NULL otherwise.
+
+    Partitioning by (key, salt) puts every NULL-key row in a group of its own,
+    so one window pass keeps all of them and they spread over all tasks
+    instead of gathering under one NULL key.
+    """
+    return F.when(~_no_null(keys), F.monotonically_increasing_id())
+
+
 def latest_per_key(rows: DataFrame, keys: str | Sequence[str] = "order_id",
                    order: Sequence[str] = ("sale_date",), tiebreak: Sequence[str] = ()) -> DataFrame:
     """Each non-NULL key's latest row by ``order``; rows with a NULL key all stay.
 
-    One shuffle on the key; the NULL-key rows never enter it, so they cannot
-    pile up in one task.
+    One shuffle on the key and one window pass over the input.
     """
     ks = _keys(keys)
-    keyed = rows.filter(_no_null(ks))
     ordering = [F.col(c).desc_nulls_last() for c in (*order, *tiebreak) if c in rows.columns]
-    w = Window.partitionBy(*ks).orderBy(*ordering)
-    latest = keyed.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-    return latest.unionByName(rows.filter(~_no_null(ks)))
+    salted = rows.withColumn(_SALT, _null_salt(ks))
+    w = Window.partitionBy(*ks, _SALT).orderBy(*ordering)
+    return (salted.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1)
+            .drop(_RANK, _SALT))
 
 
 def duplicate_keys(source: DataFrame, keys: str | Sequence[str] = "order_id") -> DataFrame:
@@ -81,17 +91,14 @@ def delivery_kinds(rows: DataFrame, key: str = "order_id", day: str = "sale_date
     Adds ``previous_day`` (the key's latest earlier day, NULL when none or
     when the key is NULL) and, when ``compare`` is given, ``changed``: whether
     any of those columns differs from that earlier row, NULLs counting as
-    equal. One window over the key, ordered by day.
+    equal. One window over the key, ordered by day; NULL-key rows sit alone.
     """
-    w = Window.partitionBy(key).orderBy(F.col(day))
-    keyed = rows.filter(F.col(key).isNotNull())
-    out = keyed.withColumn("previous_day", F.lag(day).over(w))
+    salted = rows.withColumn(_SALT, _null_salt([key]))
+    w = Window.partitionBy(key, _SALT).orderBy(F.col(day))
+    out = salted.withColumn("previous_day", F.lag(day).over(w))
     if compare:
         same = F.lit(True)
         for c in compare:
             same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
         out = out.withColumn("changed", F.when(F.col("previous_day").isNotNull(), ~same))
-    nulls = rows.filter(F.col(key).isNull()).withColumn("previous_day", F.lit(None).cast("date"))
-    if compare:
-        nulls = nulls.withColumn("changed", F.lit(None).cast("boolean"))
-    return out.unionByName(nulls)
+    return out.drop(_SALT)

@@ -23,10 +23,10 @@ PROJECTION_DAY = dt.date(2025, 3, 7)
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def current_state(spark: SparkSession, root: str, until: dt.date | None = None) -> DataFrame:
+def current_state(spark: SparkSession, root: str, until: dt.date | None = None, infer: bool = True) -> DataFrame:
     """Latest delivered row of every order (and every row without an order number)."""
     d = Snapshot(spark, root).deliveries()
-    rows = d.transformed(d.batch_folders(until=until))
+    rows = d.transformed(d.batch_folders(until=until), infer=infer)
     return silver_columns(latest_per_key(rows, "order_id", ("sale_date",), ("file_path", "line_no")))
 
 
@@ -63,7 +63,7 @@ def _iso(c: str) -> F.Column:
 
 def ship_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Days from order to shipment over current orders with two real dates."""
-    s = current_state(spark, root)
+    s = current_state(spark, root, infer=False)
     lag = F.datediff(_iso("ship_date"), _iso("order_date"))
     return s.filter(lag.isNotNull()).groupBy(lag.cast("int").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("orders"))
@@ -71,7 +71,7 @@ def ship_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def ship_before_order(spark: SparkSession, root: str) -> DataFrame:
     """Current orders shipped before they were ordered, or with an order date that is no date."""
-    s = current_state(spark, root).filter(F.col("order_id").isNotNull())
+    s = current_state(spark, root, infer=False).filter(F.col("order_id").isNotNull())
     od, sd = _iso("order_date"), _iso("ship_date")
     problem = (F.when(od.isNotNull() & sd.isNotNull() & (sd < od), "ship_before_order")
                .when(F.col("order_date").isNotNull() & od.isNull(), "bad_order_date"))
@@ -89,7 +89,7 @@ def approx_total_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
 
 def watermark_max(spark: SparkSession, root: str) -> DataFrame:
     """The latest day in the current state (NULL when empty)."""
-    return current_state(spark, root).agg(F.max("sale_date").alias("max_date"))
+    return current_state(spark, root, infer=False).agg(F.max("sale_date").alias("max_date"))
 
 
 def gold_projection(spark: SparkSession, root: str, day: dt.date = PROJECTION_DAY) -> DataFrame:

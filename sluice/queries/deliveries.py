@@ -15,8 +15,9 @@ from sluice.sources import Snapshot
 COMPARED = ("customer_id", "product", "category", "quantity", "price", "total", "order_date")
 
 
-def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot(spark, root).deliveries().transformed()
+def _rows(spark: SparkSession, root: str, infer: bool = True) -> DataFrame:
+    """Cleaned rows of every batch-day folder; ``infer=False`` when no free-text column is read."""
+    return Snapshot(spark, root).deliveries().transformed(infer=infer)
 
 
 def read_all_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,7 @@ def total_mismatch_audit(spark: SparkSession, root: str, tolerance: float = 0.00
     if not folders:
         return spark.createDataFrame([], "folder string, file_name string, line_no int, order_id bigint, "
                                          "total double, expected double")
-    rows = d.transformed(folders)
+    rows = d.transformed(folders, infer=False)
     expected = F.col("price") * F.col("quantity")
     return rows.filter(F.col("total").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
                        & (F.abs(F.col("total") - expected) > tolerance)).select(
@@ -126,13 +127,13 @@ def total_mismatch_audit(spark: SparkSession, root: str, tolerance: float = 0.00
 
 def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows without an order number; the merge always inserts them."""
-    rows = _rows(spark, root).filter(F.col("order_id").isNull())
+    rows = _rows(spark, root, infer=False).filter(F.col("order_id").isNull())
     return rows.select("folder", "file_name", "line_no", "sale_date", "total")
 
 
 def merge_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Order numbers delivered more than once on one day, which must stop the merge."""
-    return duplicate_keys(_rows(spark, root), ["sale_date", "order_id"])
+    return duplicate_keys(_rows(spark, root, infer=False), ["sale_date", "order_id"])
 
 
 def _kinds(spark: SparkSession, root: str) -> DataFrame:
@@ -147,13 +148,13 @@ def merge_update_matched(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_insert_unmatched(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose order was never delivered before; rows without an order number included."""
-    k = _kinds(spark, root).filter(F.col("previous_day").isNull())
+    k = delivery_kinds(_rows(spark, root, infer=False)).filter(F.col("previous_day").isNull())
     return k.select("order_id", "sale_date", "file_name", "line_no")
 
 
 def updates_inserts_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per day: inserts, updates, inserts without an order number, and data lines."""
-    k = _kinds(spark, root)
+    k = delivery_kinds(_rows(spark, root, infer=False))
     upd = F.col("previous_day").isNotNull()
     return k.groupBy("sale_date").agg(
         F.count_if(~upd).alias("inserts"),
@@ -177,7 +178,7 @@ def redelivery_noop_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def order_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per order: deliveries, first and last day, the total on each and whether it changed."""
-    rows = _rows(spark, root).filter(F.col("order_id").isNotNull())
+    rows = _rows(spark, root, infer=False).filter(F.col("order_id").isNotNull())
     return rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("sale_date").alias("first_day"),

@@ -225,12 +225,21 @@ class Deliveries:
         kinds = self.value_kinds(flat, text)
         return flat.join(F.broadcast(kinds), "folder", "left")
 
-    def transformed(self, folders: list[str] | None = None) -> DataFrame:
-        """Cleaned, silver-shaped rows of the given folders (see ``operators.transform``)."""
+    def transformed(self, folders: list[str] | None = None, infer: bool = True) -> DataFrame:
+        """Cleaned, silver-shaped rows of the given folders (see ``operators.transform``).
+
+        ``infer=False`` skips the per-folder inference pass; free-text columns
+        then keep their delivered text. Jobs that never read those columns
+        use it to save a pass over the data.
+        """
         from sluice.operators.transform import transform_flat, used_columns
 
         if folders is None:
             folders = self.batch_folders()
         extras = [c for c, _ in self.column_order(folders)]
         names, text, presence = used_columns(self.rules, extras)
-        return transform_flat(self.typed_flat(folders, names, text, presence), self.rules, extras)
+        if infer:
+            flat = self.typed_flat(folders, names, text, presence)
+        else:
+            flat = self.flat(folders, names, presence)
+        return transform_flat(flat, self.rules, extras)
