@@ -9,21 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.config import SALES
-from sluice.operators.gold import GOLD_SCHEMA, curate, read_gold, write_gold
-from sluice.operators.transform import SILVER_BASE
-from sluice.plans.runs import DailyJob, JobConfig, RunAborted
-from sluice.plans.store import delete_path
-from sluice.queries.folders import arrival_plan
 from sluice.operators.merge import latest_per_key
+from sluice.plans.runs import DailyJob, JobConfig
+from sluice.queries.folders import arrival_plan
 from sluice.session import work_dir
 from sluice.sources import Snapshot
 from sluice.sources.landed import Deliveries
 
-# Scenario days: the stored state reaches the watermark day; the crash hits the day after CRASH_BEFORE.
+# The stored state of the incremental scenario reaches this day.
 WATERMARK_DAY = dt.date(2025, 1, 31)
-CRASH_BEFORE = dt.date(2025, 1, 9)
-CRASH_DAY = dt.date(2025, 1, 10)
-REWRITE_DAY = dt.date(2025, 1, 2)
 UPSERT_FOLDERS = ("01-11-2024", "15-01-2025")
 
 
@@ -34,7 +28,7 @@ def new_job(spark: SparkSession, name: str, properties: tuple = ()) -> DailyJob:
                                      silver_table=f"{name}_silver_{tag}", properties=properties))
 
 
-def _source(spark: SparkSession, root: str, until: dt.date | None = None, since: dt.date | None = None) -> Deliveries:
+def source_until(spark: SparkSession, root: str, until: dt.date | None = None, since: dt.date | None = None) -> Deliveries:
     snap = Snapshot(spark, root)
     full = snap.deliveries()
     if until is None and since is None:
@@ -45,7 +39,7 @@ def _source(spark: SparkSession, root: str, until: dt.date | None = None, since:
 
 def bootstrap_job(spark: SparkSession, root: str) -> tuple[DailyJob, DataFrame]:
     job = new_job(spark, "bootstrap")
-    report = job.run(_source(spark, root))
+    report = job.run(source_until(spark, root))
     return job, report
 
 
@@ -73,56 +67,11 @@ def _with_listing(spark: SparkSession, root: str, report: DataFrame) -> DataFram
 def incremental_run(spark: SparkSession, root: str, until: dt.date = WATERMARK_DAY) -> DataFrame:
     """Bootstrap over folders up to ``until``, then one run with everything present."""
     job = new_job(spark, "incremental")
-    job.run(_source(spark, root, until=until))
+    job.run(source_until(spark, root, until=until))
     report = job.run(Snapshot(spark, root).deliveries())
     return _with_listing(spark, root, report)
 
 
-def republish_watermark_batch(spark: SparkSession, root: str, day: dt.date = WATERMARK_DAY) -> DataFrame:
-    """Rebuild the watermark day's gold partition from the stored table and load it once."""
-    job = new_job(spark, "republish")
-    job.run(_source(spark, root, until=day))
-    # Lose the day's curated folder, ledger entry and warehouse rows, as after a failed load.
-    delete_path(spark, f"{job.config.gold_path}/sale_date={day.isoformat()}")
-    job.ledger.remove(SALES.dataset, [day])
-    job.warehouse.clear_day(day)
-    if job.warehouse.rows().filter(F.col("sale_date") == F.lit(day)).count():
-        raise RuntimeError("the warehouse day was not emptied")
-    job.run(_source(spark, root, until=day))
-    loaded = job.warehouse.rows().filter(F.col("sale_date") == F.lit(day)).count()
-    gold = job.gold().filter(F.col("sale_date") == F.lit(day))
-    if loaded != gold.count() or day not in job.ledger.days(SALES.dataset):
-        raise RuntimeError("the republished day was not loaded exactly once")
-    return gold
-
-
-def crash_rerun_load(spark: SparkSession, root: str) -> DataFrame:
-    """A run dies between the warehouse write and the ledger; the rerun leaves one copy per day."""
-    job = new_job(spark, "crash")
-    job.run(_source(spark, root, until=CRASH_BEFORE))
-    try:
-        job.run(_source(spark, root, until=CRASH_DAY), fail_after="warehouse")
-    except RunAborted:
-        pass
-    job.run(_source(spark, root, until=CRASH_DAY))
-    gold_days = job.gold().select("sale_date").distinct()
-    wh = job.warehouse.rows().groupBy("sale_date").agg(F.count(F.lit(1)).alias("warehouse_rows"))
-    return gold_days.join(wh, "sale_date", "left").fillna(0, ["warehouse_rows"])
-
-
-def gold_partition_overwrite(spark: SparkSession, root: str, day: dt.date = REWRITE_DAY) -> DataFrame:
-    """Rewrite one day's gold partition from half of its files; every other day stays as it was."""
-    d = Snapshot(spark, root).deliveries()
-    gold_root = work_dir(spark, "gold")
-    rows = d.transformed()
-    write_gold(rows, gold_root)
-    day_rows = rows.filter(F.col("sale_date") == F.lit(day))
-    names = sorted(r.file_name for r in day_rows.select("file_name").distinct().collect())
-    first_half = names[: (len(names) + 1) // 2]
-    write_gold(day_rows.filter(F.col("file_name").isin(first_half)), gold_root, day)
-    return read_gold(spark, gold_root)
-
-
 def upsert_or_create(spark: SparkSession, root: str, folders: tuple[str, ...] = UPSERT_FOLDERS) -> DataFrame:
     """Create the stored table from the first batch, then evolve it and merge the second."""
     d = Snapshot(spark, root).deliveries()
@@ -139,8 +88,8 @@ def two_config_isolation(spark: SparkSession, root: str, split: dt.date = WATERM
     """Two datasets with their own tables in one session; each equals running it alone."""
     a = new_job(spark, "config_a")
     b = new_job(spark, "config_b")
-    a.run(_source(spark, root, until=split))
-    b.run(_source(spark, root, since=split + dt.timedelta(days=1)))
+    a.run(source_until(spark, root, until=split))
+    b.run(source_until(spark, root, since=split + dt.timedelta(days=1)))
     out = []
     for name, job in (("A", a), ("B", b)):
         silver = job.silver.read()

@@ -11,10 +11,18 @@ from sluice.functions import batch_label, clamp, marker_key, parse_batch_date, p
 from sluice.operators.batches import classify_batches, listing_from_store
 from sluice.operators.gold import read_gold, write_gold
 from sluice.operators.warehouse import conform, warehouse_type
-from sluice.plans.runs import DailyJob, JobConfig, RunAborted
+from sluice.plans.runs import DailyJob, JobConfig
+from sluice.plans.tables import Ledger
 from sluice.sources.csvfiles import CsvDayFolders
 from tests.helpers import write_csv
 
+class _KilledLedger(Ledger):
+    """Stands for a run killed right before its ledger write."""
+
+    def add(self, dataset, days):
+        raise RuntimeError("killed before the ledger write")
+
+
 HEADER = "order_id,customer_id,product,category,quantity,price,total,discount_percent,discount_amount,order_date,ship_date"
 
 
@@ -131,8 +139,11 @@ def test_crash_between_warehouse_and_ledger_leaves_one_copy(spark, scratch):
     write_csv(root, "02-01-2025", "a.csv", HEADER + "\n2,C,P,K,1,1,1,0,0,2025-01-01,2025-01-02")
     job = _job(spark, scratch, "crash")
     job.run(CsvDayFolders(spark, root, folders=["01-01-2025"]))
-    with pytest.raises(RunAborted):
-        job.run(CsvDayFolders(spark, root), fail_after="warehouse")
+    ledger = job.ledger
+    job.ledger = _KilledLedger(spark, ledger.root)
+    with pytest.raises(RuntimeError, match="killed"):
+        job.run(CsvDayFolders(spark, root))
+    job.ledger = ledger
     job.run(CsvDayFolders(spark, root))
     counts = {r.sale_date: r["count"] for r in job.warehouse.rows().groupBy("sale_date").count().collect()}
     assert counts == {dt.date(2025, 1, 1): 1, dt.date(2025, 1, 2): 1}
