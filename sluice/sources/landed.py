@@ -47,7 +47,9 @@ class Deliveries:
     """Landed lines of delivered CSV files, with per-folder headers."""
 
     def __init__(self, lines: DataFrame, rules: SalesRules = SALES, landing_uri: str = "landing",
-                 folders: list[str] | None = None):
+                 folders: list[str] | None = None, copies: bool = True):
+        """``copies=False`` declares that no line occurs twice, which saves the one
+        full shuffle of the raw lines that removing copies costs."""
         self.rules = rules
         self.spark = lines.sparkSession
         self.landing_uri = landing_uri.rstrip("/")
@@ -58,7 +60,7 @@ class Deliveries:
         # partitioning on the line's key first satisfies that aggregate's
         # distribution, so it runs after this one exchange in parallel instead of
         # map-side in the scan tasks, where copies are too rare to pay off.
-        self.lines = raw.repartition(*LINE_KEYS).distinct()
+        self.lines = raw.repartition(*LINE_KEYS).distinct() if copies else raw
         self._info: list[Row] | None = None
 
     # -- folders -------------------------------------------------------------

@@ -75,3 +75,10 @@ def test_differing_headers_in_one_folder_fail(spark):
     files = {("01-01-2025", "a.csv"): "order_id,total\n1,2", ("01-01-2025", "b.csv"): "total,order_id\n3,4"}
     with pytest.raises(Exception, match="differing"):
         Deliveries(lines_frame(spark, files)).records().collect()
+
+
+def test_declaring_no_copies_gives_the_same_rows(spark):
+    one = lines_frame(spark, {k: v for k, v in FILES.items() if k[0] != "tmp"})
+    with_check = Deliveries(one).transformed().collect()
+    without = Deliveries(one, copies=False).transformed().collect()
+    assert sorted(map(tuple, with_check), key=str) == sorted(map(tuple, without), key=str)
