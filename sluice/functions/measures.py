@@ -40,7 +40,7 @@ def inferred_text(value: Column, kind: Column) -> Column:
 
 
 def value_kind(integral: Column, fractional: Column, logical: Column, filled: Column) -> Column:
-    """Type inference's verdict for one column of one folder, from its flags."""
+    """What type inference decides for one column of one folder, from its flags."""
     return (
         F.when(filled == 0, F.lit("string"))
         .when(integral, F.lit("integer"))

@@ -99,6 +99,7 @@ def test_repeated_key_in_one_day_raises_before_any_write(spark, scratch):
         job.run(CsvDayFolders(spark, root))
     assert not job.silver.exists()
     assert read_gold(spark, job.config.gold_path).count() == 0
+    assert not os.path.exists(job.config.root)
 
 
 def test_null_keys_of_two_days_are_both_kept(spark, scratch):
