@@ -176,9 +176,13 @@ def transform_batch(df: DataFrame, batch_date, rules: SalesRules = SALES) -> Dat
     parsed or defaulted, the discount is clamped and the derived columns are
     added. The key becomes a number and free-text columns become strings.
     """
-    out = normalize_headers(df)
+    lineage = {"__file_path": "file_path", "__file_name": "file_name"}
+    data = [c for c in df.columns if c not in lineage]
+    named = normalize_headers(df.select(*[F.col(f"`{c}`") for c in data]))
+    out = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(data, named.columns)],
+                    *[F.col(c).alias(n) for c, n in lineage.items() if c in df.columns])
     if "file_path" not in out.columns:
-        out = with_source_file(out) if "_metadata" in out.columns else out.withColumn("file_path", F.lit(None).cast("string"))
+        out = out.withColumn("file_path", F.lit(None).cast("string"))
     out = with_batch_date(out, batch_date, rules)
     out = cast_or_default(out, rules)
     out = cast_required(out, rules)

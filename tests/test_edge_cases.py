@@ -172,3 +172,20 @@ def test_empty_store_lists_no_folders(spark, scratch):
     assert listing_from_store(spark, f"{scratch}/nothing").count() == 0
     os.makedirs(f"{scratch}/empty")
     assert listing_from_store(spark, f"{scratch}/empty").count() == 0
+
+
+def test_cleaning_chain_on_a_csv_read_matches_the_folder_source(spark, scratch):
+    from sluice.operators.transform import transform_batch
+    from sluice.sources.csvfiles import read_batch
+
+    root = f"{scratch}/raw"
+    write_csv(root, "01-01-2025", "a.csv", " Order ID ,Customer ID,Product,Category,Quantity,Total,Discount Percent,"
+              "Order Date,Ship Date\n1,C1,\"Desk, oak\",K,two,10,15,2025-01-01,2025-01-02\n2,C2,Pen,K,3,9,-1,2025-01-01,")
+    chain = transform_batch(read_batch(spark, root, "01-01-2025"), dt.date(2025, 1, 1))
+    cols = ["order_id", "customer_id", "product", "quantity", "price", "total", "discount_percent",
+            "discount_amount", "final_price", "order_date", "ship_date", "sale_date", "year", "month", "day"]
+    got = sorted(tuple(r) for r in chain.select(*cols).collect())
+    want = sorted(tuple(r) for r in CsvDayFolders(spark, root).transformed().select(*cols).collect())
+    assert got == want
+    assert got[0][:9] == (1, "C1", "Desk, oak", None, 0.0, 10.0, 1.0, 1.0, 0.0)
+    assert chain.filter(F.col("file_path").endswith("01-01-2025/a.csv")).count() == 2
