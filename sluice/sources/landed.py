@@ -198,28 +198,10 @@ class Deliveries:
             *[c.alias(f"_raw_{n}") for c, n in zip(cols, names)],
             *[F.col(f"`p_{c}`").isNotNull().alias(f"_has_{c}") for c in presence])
 
-    def value_kinds(self, flat: DataFrame, names: list[str]) -> DataFrame:
-        """Per folder, what type inference would make of each free-text column: ``_kind_<name>``.
+    needs_kinds = True
 
-        ``integer``, ``double``, ``boolean`` or ``string``; one aggregate per
-        folder with a few flags per column, combined map-side, so the shuffle
-        carries one small row per folder and task.
-        """
-        aggs = []
-        for i, c in enumerate(names):
-            v = F.col(f"`_raw_{c}`")
-            aggs += [
-                F.bool_and(v.isNull() | v.rlike(INTEGRAL)).alias(f"i{i}"),
-                F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"d{i}"),
-                F.bool_and(v.isNull() | F.lower(v).isin("true", "false")).alias(f"b{i}"),
-                F.count(v).alias(f"n{i}"),
-            ]
-        if not aggs:
-            return flat.select("folder").distinct()
-        flags = flat.groupBy("folder").agg(*aggs)
-        return flags.select("folder", *[
-            value_kind(F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"b{i}"), F.col(f"n{i}")).alias(f"_kind_{c}")
-            for i, c in enumerate(names)])
+    def value_kinds(self, flat: DataFrame, names: list[str]) -> DataFrame:
+        return infer_kinds(flat, names)
 
     def typed_flat(self, folders: list[str], names: list[str], text: list[str], presence: list[str]) -> DataFrame:
         """Flat rows with the inferred kind of each free-text column attached."""
@@ -245,3 +227,27 @@ class Deliveries:
         else:
             flat = self.flat(folders, names, presence)
         return transform_flat(flat, self.rules, extras)
+
+
+def infer_kinds(flat: DataFrame, names: list[str]) -> DataFrame:
+    """Per folder, what type inference would make of each free-text column: ``_kind_<name>``.
+
+    ``integer``, ``double``, ``boolean`` or ``string``; one aggregate per
+    folder with a few flags per column, combined map-side, so the shuffle
+    carries one small row per folder and task.
+    """
+    aggs = []
+    for i, c in enumerate(names):
+        v = F.col(f"`_raw_{c}`")
+        aggs += [
+            F.bool_and(v.isNull() | v.rlike(INTEGRAL)).alias(f"i{i}"),
+            F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"d{i}"),
+            F.bool_and(v.isNull() | F.lower(v).isin("true", "false")).alias(f"b{i}"),
+            F.count(v).alias(f"n{i}"),
+        ]
+    if not aggs:
+        return flat.select("folder").distinct()
+    flags = flat.groupBy("folder").agg(*aggs)
+    return flags.select("folder", *[
+        value_kind(F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"b{i}"), F.col(f"n{i}")).alias(f"_kind_{c}")
+        for i, c in enumerate(names)])
