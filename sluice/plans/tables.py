@@ -62,7 +62,9 @@ class VersionedTable:
         v = self.versions()
         target = self._dir((v[-1] if v else 0) + 1)
         out = df.sortWithinPartitions(sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(target)
+        # The next number is past every committed version, so a folder already
+        # there is a write that died before committing and may be replaced.
+        out.write.mode("overwrite").parquet(target)
         if not v and self.properties:
             write_text(self.spark, f"{self.root}/_properties.json", json.dumps(self.properties, sort_keys=True))
         self._register(target)

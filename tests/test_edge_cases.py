@@ -189,3 +189,18 @@ def test_cleaning_chain_on_a_csv_read_matches_the_folder_source(spark, scratch):
     assert got == want
     assert got[0][:9] == (1, "C1", "Desk, oak", None, 0.0, 10.0, 1.0, 1.0, 0.0)
     assert chain.filter(F.col("file_path").endswith("01-01-2025/a.csv")).count() == 2
+
+
+def test_a_version_that_died_before_committing_is_replaced(spark, scratch):
+    from sluice.plans.tables import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.write(spark.createDataFrame([(1,)], "x int"))
+    # A half-written next version: files but no _SUCCESS marker.
+    os.makedirs(f"{scratch}/t/v00000002")
+    with open(f"{scratch}/t/v00000002/part-00000.parquet", "wb") as fh:
+        fh.write(b"not parquet")
+    assert table.versions() == [1]
+    table.write(spark.createDataFrame([(2,)], "x int"))
+    assert table.versions() == [1, 2]
+    assert [r.x for r in table.read().collect()] == [2]
