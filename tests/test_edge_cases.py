@@ -204,3 +204,27 @@ def test_a_version_that_died_before_committing_is_replaced(spark, scratch):
     table.write(spark.createDataFrame([(2,)], "x int"))
     assert table.versions() == [1, 2]
     assert [r.x for r in table.read().collect()] == [2]
+
+
+def test_days_of_a_run_that_died_before_loading_are_loaded_next_time(spark, scratch):
+    from sluice.plans.tables import WarehouseTable
+
+    class _KilledWarehouse(WarehouseTable):
+        # Stands for a run killed right after the current-state write.
+        def replace_days(self, gold):
+            raise RuntimeError("killed before the warehouse write")
+
+    root = f"{scratch}/raw"
+    for day in ("01-01-2025", "02-01-2025", "03-01-2025"):
+        write_csv(root, day, "a.csv", HEADER + f"\n{day[:2]},C,P,K,1,1,1,0,0,2025-01-01,2025-01-02")
+    job = _job(spark, scratch, "late_load")
+    healthy = job.warehouse
+    job.warehouse = _KilledWarehouse(spark, healthy.name, healthy.location)
+    with pytest.raises(RuntimeError, match="killed"):
+        job.run(CsvDayFolders(spark, root))
+    assert job.watermark() == dt.date(2025, 1, 3)
+    job.warehouse = healthy
+    job.run(CsvDayFolders(spark, root))
+    counts = {r.sale_date: r["count"] for r in job.warehouse.rows().groupBy("sale_date").count().collect()}
+    assert counts == {dt.date(2025, 1, d): 1 for d in (1, 2, 3)}
+    assert job.ledger.days("sales") == set(counts)
