@@ -23,6 +23,7 @@ class _KilledLedger(Ledger):
         raise RuntimeError("killed before the ledger write")
 
 
+# Every row in this module is made up for the test; some are deliberately corrupted.
 HEADER = "order_id,customer_id,product,category,quantity,price,total,discount_percent,discount_amount,order_date,ship_date"
 
 

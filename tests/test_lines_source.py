@@ -9,6 +9,7 @@ from sluice.operators.merge import latest_per_key
 from sluice.sources.landed import Deliveries
 from tests.helpers import lines_frame
 
+# Made-up delivered files for the test, with deliberately dirty rows and headers.
 FILES = {
     ("30-12-2024", "a.csv"): 'Order ID,Customer ID,Product,Total,Order Date,Ship Date,Promo Code\n'
                              '1,C1,"Desk, ""oak""",10,2024-12-28,2024-12-30,007\n'
