@@ -96,12 +96,12 @@ def ledger_from_markers(markers: DataFrame, rules: SalesRules = SALES) -> DataFr
 def pending_loads(gold: DataFrame, ledger: DataFrame, dataset: str = "sales", day: str = "sale_date") -> DataFrame:
     """Gold days absent from the ledger, with their row counts.
 
-    The ledger holds one row per loaded day, so it is broadcast; gold is
-    counted per day map-side before the anti join.
+    Gold is counted per day map-side first, so both sides of the anti join
+    hold one row per day; Spark's runtime size check picks the join.
     """
     loaded = ledger.filter(F.col("dataset") == dataset).select(F.col("batch_date").alias(day)).distinct()
     per_day = gold.groupBy(day).agg(F.count(F.lit(1)).alias("gold_rows"))
-    return per_day.join(F.broadcast(loaded), day, "left_anti")
+    return per_day.join(loaded, day, "left_anti")
 
 
 def record_load(ledger: DataFrame, loaded_days: DataFrame, dataset: str = "sales", day: str = "sale_date") -> DataFrame:

@@ -25,7 +25,8 @@ from sluice.functions.names import normalize_name_col
 
 LINE_KEYS = ["folder", "file_name", "line_no"]
 
-# Folder metadata is broadcast only below this many folders (one row each).
+# Folder metadata is collected and broadcast only below this many folders (one
+# small row each); the per-folder inference table has at most as many rows.
 BROADCAST_FOLDERS = 200_000
 
 # RFC 4180 quoting: a doubled quote inside a quoted field is one quote. The
