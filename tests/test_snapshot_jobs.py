@@ -103,3 +103,22 @@ def test_distinct_customers_within_five_percent(spark, sf):
     exact = {r.sale_date: r.n for r in gold.groupBy("sale_date").agg(F.count_distinct("customer_id").alias("n")).collect()}
     for r in deliveries.approx_distinct_customers_daily(spark, sf).collect():
         assert abs(r.customers - exact[r.sale_date]) <= 0.05 * exact[r.sale_date]
+
+
+def test_incremental_after_partial_bootstrap_equals_full_bootstrap(spark, data_dir):
+    import datetime as dt
+
+    from sluice.queries.runs import new_job, source_until
+    from sluice.sources import Snapshot
+
+    small = os.path.join(data_dir, "sf0.001")
+    full = new_job(spark, "law_full")
+    full.run(Snapshot(spark, small).deliveries())
+    step = new_job(spark, "law_step")
+    step.run(source_until(spark, small, until=dt.date(2025, 1, 31)))
+    step.run(Snapshot(spark, small).deliveries())
+    cols = ["order_id", "customer_id", "total", "final_price", "sale_date", "promo_code", "sales_channel"]
+    assert_same_rows(step.silver.read().select(*cols).toPandas(), full.silver.read().select(*cols).toPandas())
+    assert_same_rows(step.gold().toPandas(), full.gold().toPandas())
+    assert_same_rows(step.warehouse.rows().toPandas(), full.warehouse.rows().toPandas())
+    assert step.ledger.days("sales") == full.ledger.days("sales")
