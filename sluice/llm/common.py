@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import shared_dir
+from sluice.session import work_dir
 
 #: Words are what lies between these characters: a space, or U+0009 to U+000D.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -28,13 +28,16 @@ def word_count(column: str) -> Column:
 
 
 def kept(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in the cluster's shared folder.
+    """Compute ``frame`` once and read it back from a table in the cluster's shared folder.
 
-    Later jobs read the copy, so neither a second use nor a lost executor
-    repeats the work above it.
+    Neither a second use nor a lost executor repeats the work above it. The
+    table goes when the session's process ends.
     """
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    spark, folder = frame.sparkSession, work_dir(frame.sparkSession, "kept")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    frame.write.parquet(f"{folder}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def lookup(frame: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if found is None:
             found = step.select(F.col("a").alias("node"), F.col("above").alias("top"))
         else:
-            found = found.join(step, found["top"] == step["a"], "left").select("node", F.coalesce("above", "top").alias("top"))
+            found = kept(found.join(step, found["top"] == step["a"], "left").select("node", F.coalesce("above", "top").alias("top")))
         of_a = step.select("a", F.col("above").alias("top_a"))
         of_b = step.select(F.col("a").alias("b"), F.col("above").alias("top_b"))
         moved = links.join(of_a, "a").join(of_b, "b").where("top_a != top_b")
@@ -41,6 +41,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         turn += 1
     if found is None:
         return links.select(a.alias("node"), b.alias("component"))
-    found = kept(found)
     first = found.groupBy("top").agg(F.min("node").alias("component"))
     return found.join(first, "top").select("node", "component")

@@ -45,6 +45,7 @@ class Pieces:
         ids = {texts[i]: i for i in range(n) if i not in special}
         if any(re.search(f"[^{SPACE}]{SPACE}", text) for text in ids):
             raise ValueError("a piece holds a space after another character")
+        self.plain = frozenset(ids.values())
         self.byte_ids = np.zeros(256, "i4")
         for i in filter(model.is_byte, range(n)):
             self.byte_ids[int(texts[i][1:-1], 16)] = i
@@ -113,7 +114,9 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of these ids; each byte that is not part of a character becomes U+FFFD."""
-        data = b"".join([self.bytes[i] for i in ids]).removeprefix(b" ")
+        data = b"".join([self.bytes[i] for i in ids])
+        if next((i in self.plain for i in ids if self.bytes[i]), False):
+            data = data.removeprefix(b" ")  # the space that encoding put before the text
         try:
             return data.decode()
         except UnicodeDecodeError:

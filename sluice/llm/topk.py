@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from sluice.llm.common import kept
 
-#: Queries of a block, vectors of a tree and of its leaves, and vectors that the first k-th scores come from.
+#: Queries of a block, vectors of a task's tree and of its leaves, and vectors that the first k-th scores come from.
 BLOCK = 20_000
-TREE = 50_000
+TREE = 10_000
 LEAF = 500
 SAMPLE = 2_000
 
@@ -134,12 +134,12 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 20, scale: int =
     given = kept(given.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, component).alias("vector"), asked))
     n, n_asked = given.agg(F.count("*"), F.count_if("asked")).first()
     sampled = given.where(F.pmod(F.xxhash64("id"), F.lit(max(n, 1))) < SAMPLE).select("id", "vector").toArrow() if n else None
-    blocks = -(-n_asked // BLOCK)
+    blocks, dealt = -(-n_asked // BLOCK), given.select("id", "vector").repartition(1 + n // TREE)
     found = []
     for block in range(blocks):
         part = given.where("asked").where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)) == block).dropDuplicates(["id"]).select("id", "vector").toArrow()
         if part.num_rows:
-            found.append(kept(search_block(given.select("id", "vector"), part, sampled, k)))
+            found.append(kept(search_block(dealt, part, sampled, k)))
     if not found:
         return given.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
