@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         job = DailyJob(spark, JobConfig(root=args.lake, warehouse_table=args.warehouse_table,
                                         silver_table=args.silver_table))
-        job.run(CsvDayFolders(spark, args.raw)).show(1000, truncate=False)
+        report = job.run(CsvDayFolders(spark, args.raw))
+        report.show(report.count(), truncate=False)
     else:
         table = VersionedTable(spark, f"{args.lake}/stream_silver")
         run_current_state(spark, args.raw, table, f"{args.lake}/_stream_checkpoint",

@@ -24,6 +24,12 @@ def discounted(total: Column, rate: Column) -> Column:
     return total * (F.lit(1.0) - rate)
 
 
+def whole_number(value: Column) -> Column:
+    """A whole number of any length without leading zeros or a plus sign."""
+    short = F.regexp_replace(value, r"^([+-]?)0+(?=[0-9])|^[+]", "$1")
+    return F.when(short.rlike("^[+-]?0$"), "0").otherwise(F.ltrim(short, F.lit("+")))
+
+
 def inferred_text(value: Column, kind: Column) -> Column:
     """Text as it reads back after type inference and a cast to string.
 
@@ -32,7 +38,7 @@ def inferred_text(value: Column, kind: Column) -> Column:
     Spark's double notation. Other columns keep their text.
     """
     return (
-        F.when(kind == "integer", value.try_cast("decimal(38,0)").cast("string"))
+        F.when(kind == "integer", whole_number(value))
         .when(kind == "double", value.try_cast("double").cast("string"))
         .when(kind == "boolean", F.lower(value))
         .otherwise(value)

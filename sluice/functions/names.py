@@ -23,3 +23,8 @@ def normalize_name_col(name: Column) -> Column:
     """The same rule as a Spark expression, for headers held in a table."""
     trimmed = F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     return F.replace(F.lower(trimmed), F.lit(" "), F.lit("_"))
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's location as it is named in the store: ``a%20b.csv`` is ``a b.csv``, and ``+`` stays."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

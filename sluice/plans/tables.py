@@ -150,6 +150,9 @@ class WarehouseTable:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
                        f"PARTITIONED BY ({self.day}) LOCATION '{self.location}'")
+        # A catalog that forgets tables between sessions must learn of the days loaded before.
+        if path_exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.name)
         return True
 
     def rows(self) -> DataFrame:

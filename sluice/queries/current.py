@@ -88,8 +88,8 @@ def approx_total_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
 
 
 def watermark_max(spark: SparkSession, root: str) -> DataFrame:
-    """The latest day in the current state (NULL when empty)."""
-    return current_state(spark, root, infer=False).agg(F.max("sale_date").alias("max_date"))
+    """The latest day in the current state (NULL when empty), which is the latest day delivered."""
+    return Snapshot(spark, root).deliveries().transformed(infer=False).agg(F.max("sale_date").alias("max_date"))
 
 
 def gold_projection(spark: SparkSession, root: str, day: dt.date = PROJECTION_DAY) -> DataFrame:

@@ -25,10 +25,6 @@ from sluice.functions.names import normalize_name_col
 
 LINE_KEYS = ["folder", "file_name", "line_no"]
 
-# Folder metadata is collected and broadcast only below this many folders (one
-# small row each); the per-folder inference table has at most as many rows.
-BROADCAST_FOLDERS = 200_000
-
 # RFC 4180 quoting: a doubled quote inside a quoted field is one quote. The
 # parser reads one short line at a time, so a small input buffer avoids
 # allocating the default megabyte for every line.
@@ -85,13 +81,17 @@ class Deliveries:
             F.transform(raw_names, normalize_name_col).alias("names"),
         )
 
-    def folder_info(self) -> list[Row]:
+    def days(self) -> list[Row]:
+        """Every folder with its day, or NULL where the name is no day."""
+        return self.folder_info()
+
+    def folder_info(self, folders: list[str] | None = None) -> list[Row]:
         """Folder metadata on the driver: one small row per folder, in date order."""
         if self._info is None:
             rows = self.folder_headers().collect()
-            if len(rows) > BROADCAST_FOLDERS:
-                raise ValueError(f"{len(rows)} folders exceed the folder metadata bound {BROADCAST_FOLDERS}")
             self._info = sorted(rows, key=lambda r: (r.batch_date is None, r.batch_date or 0, r.folder))
+        if folders is not None:
+            return [r for r in self._info if r.folder in folders]
         return self._info
 
     def batch_folders(self, until=None, since=None, only=None) -> list[str]:
@@ -158,7 +158,7 @@ class Deliveries:
         # parsed struct afterwards, so the parser never runs once per field.
         parsed = data.select("folder", "file_name", "line_no", F.from_csv(F.col("line"), cells, CSV_OPTIONS).alias("cells"))
         values = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
-        return parsed.join(F.broadcast(info), "folder").select(
+        return parsed.join(info, "folder").select(
             "folder", "file_name", "line_no", "batch_date",
             F.concat_ws("/", F.lit(self.landing_uri), "folder", "file_name").alias("file_path"),
             "names", values.alias("values"), "ok", *[f"p_{c}" for c in positions])
@@ -208,7 +208,7 @@ class Deliveries:
         """Flat rows with the inferred kind of each free-text column attached."""
         flat = self.flat(folders, names, presence)
         kinds = self.value_kinds(flat, text)
-        return flat.join(F.broadcast(kinds), "folder", "left")
+        return flat.join(kinds, "folder", "left")
 
     def transformed(self, folders: list[str] | None = None, infer: bool = True) -> DataFrame:
         """Cleaned, silver-shaped rows of the given folders (see ``operators.transform``).

@@ -76,7 +76,7 @@ def test_a_new_column_is_text_and_inference_reads_007_as_7(spark, scratch):
     table = job.silver.read()
     assert table.schema["code"].dataType == T.StringType()
     assert {r.order_id: r.code for r in table.collect()} == {1: None, 2: "7"}
-    texts = CsvDayFolders(spark, root, infer=False).transformed(["02-01-2025"]).collect()
+    texts = CsvDayFolders(spark, root).transformed(["02-01-2025"]).collect()
     assert texts[0].code == "7"
 
 
