@@ -25,11 +25,11 @@ PATTERNS = {
 }
 
 #: Where a text can't have a match that is long enough, its matches aren't listed.
-POSSIBLE = {"access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}"}
+POSSIBLE = {"assign": r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""", "access": r"AKIA[A-Z0-9]{14}", "hex": r"(?<![0-9a-f])[0-9a-f]{16}"}
 
 #: Runs of key characters that hold a window, and the window's length.
 WINDOW = 24
-RUN = r"([A-Za-z0-9+/_=-]{24,})"
+RUN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{24,}+)"
 
 #: Character classes by pattern of the whole run, and the entropy in bits from which a window counts as random.
 CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 4.0)]
@@ -97,7 +97,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     given = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     text = F.col("text")
-    looked = {f"_{kind}": matches(text, pattern, group, POSSIBLE.get(kind, pattern)) for kind, (pattern, group, _) in PATTERNS.items()}
+    looked = {f"_{kind}": matches(text, pattern, group, POSSIBLE[kind]) for kind, (pattern, group, _) in PATTERNS.items()}
     step = given.withColumns(looked | {"_run": matches(text, RUN, 1, RUN)}).drop("text")
     step = step.withColumns({name: spans(name) for name in [*looked, "_run"]})
     numbered = lambda number, kind: lambda s: F.struct(s["start"], F.lit(number).alias("number"), s["end"], F.lit(kind).alias("kind"), s["value"])
