@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from sluice.llm.common import text_of
 
 #: kind: (pattern, group that must be long, its least length). Kinds are in order of output.
+#: Runs that are too short are no matches: a long text has one at nearly every word. A short
+#: assignment is a match, as it uses up text in which another one could begin.
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    "access": (r"(AKIA[A-Z0-9]+)", 1, 18),
-    "hex": (r"([0-9a-f]+)", 1, 16),
+    "access": (r"(AKIA[A-Z0-9]{14,})", 1, 18),
+    "hex": (r"([0-9a-f]{16,})", 1, 16),
 }
 
 #: Where a text can't have a match that is long enough, its matches aren't listed.
-POSSIBLE = {"assign": r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""", "access": r"AKIA[A-Z0-9]{14}", "hex": r"(?<![0-9a-f])[0-9a-f]{16}"}
+POSSIBLE = {"assign": r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""", "access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}"}
 
 #: Runs of key characters that hold a window, and the window's length.
 WINDOW = 24
