@@ -46,3 +46,15 @@ def test_keys_repeated_within_a_day(spark, folder, tmp_path):
 def test_current_state_keeps_the_latest_row_of_each_order(spark, folder):
     found = current.scd1_current_state(spark, folder).select("order_id", "sale_date", "total").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, FIFTH, 30.0), (2, SECOND, 2.0), (3, FIFTH, 5.0), (None, SECOND, 4.0), (None, THIRD, 4.0)], key=str)
+
+
+def test_state_as_of_a_day_ignores_later_deliveries(spark, folder):
+    # Without a discount column the default of 1 applies, so nothing is left of the price.
+    rows = current.silver_as_of_date(spark, folder, THIRD).select("order_id", "sale_date", "total", "discount_percent", "final_price")
+    found = set(map(tuple, rows.collect()))
+    assert found == {(1, THIRD, 10.0, 1.0, 0.0), (2, SECOND, 2.0, 1.0, 0.0), (None, SECOND, 4.0, 1.0, 0.0), (None, THIRD, 4.0, 1.0, 0.0)}
+
+
+def test_redeliveries_that_change_nothing(spark, folder):
+    found = sorted(map(tuple, deliveries.redelivery_noop_updates(spark, folder).collect()))
+    assert found == [(SECOND, 0, 0, None), (THIRD, 1, 1, 1.0), (FIFTH, 1, 0, 0.0)]
