@@ -1,10 +1,11 @@
 """Mix sources to target weights.
 
-Documents are spread over shards. In each shard the words to take are cut into
-equal blocks, which sources get one by one by the Sainte-Lague method: the next
-block goes to the highest quotient of target and 2 n + 1, n being the blocks a
-source has. A source's blocks are then taken from its documents in a seeded
-order, again from the start where it has too few.
+The words to take are dealt to the sources one by one by the Sainte-Lague
+method: the next word goes to the highest quotient of target and 2 n + 1, n
+being the words a source has. They are then taken from the source's documents
+in a seeded order, again from the start where it has too few. Shards are
+stretches of that order. They only divide the work: what a source gets doesn't
+depend on how its documents are spread over them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ WEIGHTS = (1, 2, 3)
 #: No document is taken more often than this.
 MOST_REPEATS = 3
 
-#: Documents that a shard holds about, and blocks that its words are cut into.
+#: Documents that a shard holds about.
 SHARD_DOCS = 20_000
-SHARD_BLOCKS = 10_000
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -45,14 +45,14 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame
     return rows.withColumn("target", F.least(most.cast("double"), F.coalesce(level * F.col("weight"), most.cast("double")))).drop("weight", "level")
 
 
-def block_quotas(cells: DataFrame, blocks: int = SHARD_BLOCKS) -> DataFrame:
+def block_quotas(cells: DataFrame, blocks: int) -> DataFrame:
     """From (shard, source, share) to the same with ``quota``: whole blocks, ``blocks`` a shard in all.
 
     A source's quota can't be far from its share, so only the quotients of its
     last few possible blocks compete; all before them are won in any case.
     """
     shard = Window.partitionBy("shard")
-    exact = F.col("share") / F.sum("share").over(shard) * blocks
+    exact = F.try_divide("share", F.sum("share").over(shard)) * blocks
     cells = cells.withColumn("exact", exact).where("exact is not null").withColumn("width", F.col("exact") * F.count("*").over(shard) / (2 * blocks) + 1.5)
     low = F.greatest(F.lit(0), F.floor(F.col("exact") - F.col("width"))).cast("long")
     cells = cells.withColumn("low", low).withColumn("rest", blocks - F.sum("low").over(shard))
@@ -75,22 +75,24 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     sized = kept(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
     of_source = kept(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")))
-    shards = 1 + (of_source.agg(F.sum("rows")).first()[0] or 0) // SHARD_DOCS
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)))
-    wanted = targets(of_source.drop("rows")).withColumnRenamed("source", "_source")
-    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
-    cells = cells.join(wanted, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    cells = kept(cells.withColumn("share", F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0)))
-    quotas = block_quotas(cells.select("shard", "source", "share")).withColumnsRenamed({"shard": "_shard", "source": "_source"})
+    rows, total = of_source.agg(F.sum("rows"), F.sum("source_size")).first()
+    wanted = kept(targets(of_source.drop("rows")))
+    quotas = block_quotas(wanted.select(F.lit(0).alias("shard"), "source", F.col("target").alias("share")), max(total or 0, 1))
+    quotas = quotas.select(F.col("source").alias("_source"), "quota")
+    words = F.least(F.coalesce("quota", F.lit(0)), MOST_REPEATS * F.col("source_size"))
+    wanted = wanted.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), "source_size", "target", words.alias("words"))
+    # The shard grows with the place in the order, so that the words before a shard are those of the shards before it.
+    sized = sized.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    sized = sized.withColumn("shard", F.floor((F.col("draw") / 2.0**64 + 0.5) * (1 + (rows or 0) // SHARD_DOCS)))
+    up_to = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.coalesce(F.sum("cell_size").over(up_to(Window.partitionBy("source").orderBy("shard"))), F.lit(0))
+    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")).withColumn("skipped", skipped)
+    cells = cells.join(wanted, F.col("source").eqNullSafe(F.col("_source")))
+    cells = lookup(kept(cells.select(F.col("shard").alias("_shard"), "_source", "skipped", "source_size", "target", "words")))
+    before = F.coalesce(F.sum("size").over(up_to(Window.partitionBy("shard", "source").orderBy("draw", "id", "size"))), F.lit(0))
     same = (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source"))
-    block = F.sum("share").over(Window.partitionBy("shard")) / SHARD_BLOCKS
-    words = F.least(F.round(F.coalesce("quota", F.lit(0)) * F.col("block")).cast("long"), MOST_REPEATS * F.col("cell_size"))
-    cells = cells.withColumn("block", block).join(quotas, same, "left").withColumn("words", words)
-    cells = lookup(kept(cells.select(F.col("shard").alias("_shard"), F.col("source").alias("_source"), "cell_size", "source_size", "target", "words")))
-    drawn = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size")
-    before = F.coalesce(F.sum("size").over(drawn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rounds = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
-    last = F.col("words") - F.col("rounds") * F.col("cell_size") - F.col("before")
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
+    last = F.col("words") - F.col("rounds") * F.col("source_size") - F.col("skipped") - F.col("before")
     taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last))
     mixed = sized.withColumn("before", before).join(cells, same).withColumn("rounds", rounds)
     return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"))
