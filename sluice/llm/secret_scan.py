@@ -36,8 +36,11 @@ RUN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{24,}+)"
 #: Character classes by pattern of the whole run, and the entropy in bits from which a window counts as random.
 CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 4.0)]
 
-#: Runs that are no secrets: UUIDs, paths, words joined by dashes or underscores, examples.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?([a-z0-9_-]+/){2,}|^[a-z]+([_-][a-z]+)+[_-]?[0-9]*$|example|placeholder|x{6}"
+#: A word, a number, or a word with a number at its end. Words may be joined by capitals.
+PART = r"(?:(?:[A-Z]*+[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+"
+
+#: Runs that are no secrets: UUIDs, words joined by dashes or underscores, examples, and paths and the like, all of whose parts are words or numbers.
+ALLOWED = r"(?i:^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]+([_-][a-z]+)+[_-]?[0-9]*$|example|placeholder|x{6})|^" + PART + "(?:[/_=+-]" + PART + ")++$"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
