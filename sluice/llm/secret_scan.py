@@ -4,8 +4,8 @@ Three kinds have a pattern: assignments to names such as ``password``, access
 keys and hexadecimal strings. Other random strings are found by the Shannon
 entropy of a window that slides over each long run of key characters. The
 counts behind it are updated for the character that enters and the one that
-leaves. Hexadecimal strings and mixed strings have limits of their own, and
-strings that are known to be harmless are left out.
+leaves. Limits depend on the characters that a run has, and strings that are
+known to be harmless are left out.
 """
 
 from __future__ import annotations
@@ -34,7 +34,12 @@ WINDOW = 24
 RUN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{24,}+)"
 
 #: Character classes by pattern of the whole run, and the entropy in bits from which a window counts as random.
-CLASSES = [(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 4.0)]
+CLASSES = [
+    (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 4.0),
+    (r"^(?=.*[0-9])(?=.*[a-z]).+$", 3.5),
+    (r"^(?=.*[0-9])(?=.*[A-Z]).+$", 3.5),
+]
 
 #: A word, a number, or a word with a number at its end. Words may be joined by capitals.
 PART = r"(?:(?:[A-Z]*+[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+"
