@@ -7,7 +7,7 @@ import pytest
 from sluice.functions.measures import whole_number
 from sluice.plans.runs import DailyJob, JobConfig
 from sluice.sources.csvfiles import CsvDayFolders
-from sluice.streaming.files import text_files
+from sluice.streaming.files import file_records, text_files
 from tests.helpers import write_csv
 
 HEADER = "order_id,customer_id,product,category,quantity,price,total,discount_percent,discount_amount,order_date,ship_date"
@@ -79,3 +79,15 @@ def test_whole_numbers_of_any_length_keep_their_digits(spark):
 def test_file_names_are_as_in_the_store(spark, scratch):
     write_csv(scratch, "01-01-2025", "a b+c.csv", "x")
     assert [r.path.rsplit("/", 1)[1] for r in text_files(spark, scratch).collect()] == ["a b+c.csv"]
+
+
+def test_headers_of_a_folder_are_compared_without_its_texts(spark, scratch):
+    write_csv(scratch, "01-01-2025", "a.csv", "x,y\n1,2")
+    write_csv(scratch, "01-01-2025", "b.csv", "x,y\n3,4")
+    write_csv(scratch, "02-01-2025", "a.csv", "x,y\n5,6")
+    write_csv(scratch, "02-01-2025", "b.csv", "y,x\n7,8")
+    read = lambda folder: file_records(text_files(spark, scratch, [folder]), one_header_per_folder=True)
+    assert "Window" not in read("01-01-2025")._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.fields["y"] for r in read("01-01-2025").collect()) == ["2", "4"]
+    with pytest.raises(Exception, match="differing"):
+        read("02-01-2025").collect()
