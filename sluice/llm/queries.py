@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluice.llm.language import guess_languages, learn
 from sluice.llm.line_dedup import repeated_lines
 from sluice.llm.mixing import mix
+from sluice.llm.passages import without_repeated_passages
 from sluice.llm.piece_bpe import encode_and_decode
 from sluice.llm.quality import quality_verdicts
 from sluice.llm.secret_scan import PATTERNS, find_secrets
@@ -98,3 +99,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest inner products for every twentieth vector."""
     queries: Column = F.col("vec_id") % 20 == 0
     return top_products(table(spark, folder, "embeddings"), queries)
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of earlier ones, with a digest of the words that stay."""
+    found = without_repeated_passages(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
