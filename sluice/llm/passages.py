@@ -34,6 +34,8 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: What a row of a shard holds: the digest of a text that several documents have, a phrase, or a document.
 TEXT, PHRASES, DOCUMENT = range(3)
 
+PASSAGES = pa.list_(pa.struct([("high", pa.int64()), ("low", pa.int64())]))
+
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
@@ -76,29 +78,52 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
 class Shard:
     """The phrases and texts that documents of a shard share with others."""
 
-    def __init__(self, passage: int, phrase: int):
-        self.passage, self.phrase = passage, phrase
-        self.texts, self.automaton = {}, ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    def __init__(self, phrase: int):
+        self.phrase, self.texts = phrase, {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
 
-    def add(self, kind: int, first: object, digest: int, text: str) -> None:
+    def add(self, kind: int, rows: pa.RecordBatch) -> None:
+        texts = rows.column("text").to_pylist()
         if kind == TEXT:
-            self.texts[digest, text] = first
+            self.texts.update(zip(texts, rows.column("id").to_pylist()))
         else:
-            self.automaton.add_word(f" {text} ")
+            for text in texts:
+                self.automaton.add_word(f" {text} ")
 
-    def locate(self, text: str) -> tuple[list[bytes], np.ndarray]:
-        """The text's words, and where a passage begins that holds one of the phrases."""
-        words = words_of(text)
-        if len(words) < self.passage or not len(self.automaton):
-            return words, np.empty(0, "i8")
+    def locate(self, words: list[bytes]) -> np.ndarray:
+        """Where one of the phrases begins, counted in words."""
+        if not len(self.automaton):
+            return np.empty(0, "i8")
         if self.automaton.kind != ahocorasick.AHOCORASICK:
             self.automaton.make_automaton()
         joined = f" {b' '.join(words).decode()} "
         ends = np.fromiter((end for end, _ in self.automaton.iter(joined)), "i8")
         spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == ord(" ")) if len(ends) else ends
-        starts = np.searchsorted(spaces, ends) - self.phrase
-        room = self.passage - self.phrase
-        return words, np.flatnonzero(covered(starts - room, room + 1, len(words) - self.passage + 1))
+        return np.searchsorted(spaces, ends) - self.phrase
+
+
+class Stretches:
+    """Passages that may repeat, as stretches of neighbours around one phrase.
+
+    Documents that share more than a passage mostly share whole stretches, so
+    these are compared first.
+    """
+
+    def __init__(self, words: list[bytes], phrases: np.ndarray, passage: int, phrase: int):
+        digests, room = digests_of(words), passage - phrase + 1
+        of_phrases = run_digests(digests, phrase, MULTIPLIERS[0])
+        lowest = lowest_of(of_phrases, room)
+        #: Where the passages begin whose lowest phrase is one of ``phrases``.
+        self.places = np.flatnonzero(np.isin(lowest, of_phrases[phrases]))
+        self.digests = np.array([run_digests(digests, passage, m)[self.places] for m in MULTIPLIERS])
+        cut = np.r_[True, (np.diff(self.places) > 1) | (np.diff(lowest[self.places]) != 0)][: len(self.places)]
+        within = lambda cut: np.arange(len(cut)) - np.maximum.accumulate(np.where(cut, np.arange(len(cut)), 0))
+        cut |= within(cut) % room == 0
+        #: The first passage of each stretch, how many it has, and its digest.
+        self.first = np.flatnonzero(cut)
+        self.lengths = np.diff(np.r_[self.first, len(cut)])
+        power = np.multiply.accumulate(np.full(room, MULTIPLIERS[0], "u8"))[within(cut)]
+        self.keys = np.add.reduceat(self.digests * power, self.first, axis=1) if len(cut) else self.digests
 
 
 def text_digest(words: list[bytes]) -> str:
@@ -128,46 +153,55 @@ def shared_phrases(docs: DataFrame, passage: int, phrase: int) -> DataFrame:
 
 
 def located_passages(docs: DataFrame, shared: DataFrame, passage: int, phrase: int) -> DataFrame:
-    """Rows (id, digest, start, high, low) for every passage that holds a shared phrase.
+    """Rows (id, digest, start, high, low, passages) for every stretch of passages around a shared phrase.
 
-    high and low are its digest. They are null where the whole text is that of
-    an earlier document; then these passages cover it.
+    high and low are the stretch's digest, passages those of its passages; a
+    shard lists them once. All are null where the whole text is that of an
+    earlier document; then passages from the starts given cover it.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, shard = None, None
+    signed = lambda values: [pa.array(row) for row in np.ascontiguousarray(values).view("i8")]
+
+    def of_documents(shard: Shard, seen: set, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for i, text in enumerate(rows.column("text")):
+            words = words_of(text.as_py())
+            phrases = shard.locate(words) if len(words) >= passage else ()
+            if not len(phrases):
+                continue
+            id_ = rows.column("id")[i].as_py()
+            if shard.texts.get(text_digest(words), id_) < id_:
+                starts = np.unique(np.r_[np.arange(0, len(words) - passage, passage), len(words) - passage])
+                lists = [pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), PASSAGES)]
+            else:
+                found = Stretches(words, phrases, passage, phrase)
+                starts, keys = found.places[found.first], list(zip(*found.keys.tolist()))
+                new = np.fromiter((key not in seen for key in keys), bool, len(keys))
+                seen.update(keys)
+                ends = np.r_[0, np.cumsum(found.lengths * new)].astype("i4")
+                listed = pa.StructArray.from_arrays(signed(found.digests[:, np.repeat(new, found.lengths)]), ["high", "low"])
+                lists = [*signed(found.keys), pa.ListArray.from_arrays(ends, listed)]
+            same = rows.select(["id", "digest"]).take(pa.array(np.full(len(starts), i)))
+            yield pa.RecordBatch.from_arrays([*same.columns, pa.array(starts.astype("i4")), *lists], ["id", "digest", "start", "high", "low", "passages"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, shard, seen = None, None, None
         for batch in batches:
-            places, starts, digests, known = [], [], [], []
-            for i, (number, kind, id_, digest, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            keys = np.array([batch.column("shard").to_numpy(), batch.column("kind").to_numpy()])
+            cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
+            for start, end in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
+                rows = batch.slice(start, end - start)
+                number, kind = keys[:, start] if len(rows) else (current, None)
                 if number != current:
-                    current, shard = number, Shard(passage, phrase)
-                if kind != DOCUMENT:
-                    shard.add(kind, id_, digest, text)
-                    continue
-                words, begins = shard.locate(text)
-                if not len(begins):
-                    continue
-                copy = shard.texts.get((0, text_digest(words)), id_) < id_
-                if copy:
-                    begins = np.unique(np.r_[np.arange(0, len(words) - passage, passage), len(words) - passage])
-                    digests.append(np.zeros((2, len(begins)), "u8"))
-                else:
-                    of_words = digests_of(words)
-                    digests.append(np.array([run_digests(of_words, passage, m)[begins] for m in MULTIPLIERS]))
-                places.append(np.full(len(begins), i))
-                starts.append(begins)
-                known.append(np.full(len(begins), copy))
-            if places:
-                rows = batch.select(["id", "digest"]).take(pa.array(np.concatenate(places)))
-                high, low = np.concatenate(digests, axis=1).view("i8")
-                mask = np.concatenate(known)
-                columns = [*rows.columns, pa.array(np.concatenate(starts).astype("i4")), pa.array(high, mask=mask), pa.array(low, mask=mask)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "start", "high", "low"])
+                    current, shard, seen = number, Shard(phrase), set()
+                if kind == DOCUMENT:
+                    found = list(of_documents(shard, seen, rows))
+                    yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else ()
+                elif kind is not None:
+                    shard.add(kind, rows)
 
     rows = docs.select("shard", F.lit(DOCUMENT).alias("kind"), "id", "digest", "text").union(shared.select("shard", "kind", "id", "digest", "text"))
     dealt = rows.repartition("shard").sortWithinPartitions("shard", "kind")
-    return dealt.mapInArrow(locate, f"id {id_type}, digest long, start int, high long, low long")
+    return dealt.mapInArrow(run, f"id {id_type}, digest long, start int, high long, low long, passages array<struct<high:long,low:long>>")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE, phrase: int = PHRASE) -> DataFrame:
@@ -179,10 +213,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     given = given.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(1 + size // SHARD_BYTES)).cast("int"))
     found = kept(located_passages(given, shared_phrases(given, passage, phrase), passage, phrase))
-    first = found.where("high is not null").groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    repeated = found.join(first, ["high", "low"]).where("id > first").select("id", "digest", "start")
-    repeated = repeated.union(found.where("high is null").select("id", "digest", "start"))
-    return repeated.groupBy("id", "digest").agg(F.collect_set("start").alias("starts"))
+    range_of_ids = [F.min("id").alias("first"), F.max("id").alias("last")]
+    stretches = found.where("high is not null").groupBy("high", "low").agg(*range_of_ids, F.max("passages").alias("passages"))
+    each = stretches.select("high", "low", "first", "last", F.posexplode("passages").alias("at", "passage"))
+    repeated = each.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    of_stretch = each.select("high", "low", "at", "passage").join(repeated, "passage").groupBy("high", "low").agg(F.collect_list(F.struct("at", "first")).alias("repeated"))
+    earlier = F.filter("repeated", lambda r: r["first"] < F.col("id"))
+    starts = found.join(of_stretch, ["high", "low"]).select("id", "digest", F.transform(earlier, lambda r: r["at"] + F.col("start")).alias("starts"))
+    starts = starts.where(F.size("starts") > 0).union(found.where("high is null").select("id", "digest", F.array("start")))
+    return starts.groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE, phrase: int = PHRASE) -> DataFrame:
