@@ -1,10 +1,10 @@
 """Remove passages that an earlier document of the corpus already has.
 
-Every document marks short phrases at places that depend on the words alone, so
-that documents with a passage in common mark a phrase of it in common. Phrases
-that several documents mark are compiled into Aho-Corasick automata, one for
-each shard of documents, and all documents are streamed through them. Wherever
-a phrase occurs, the passages around it are compared with those of the other
+Every document marks phrases at places that depend on the words alone, so that
+documents with a passage in common mark a phrase of it in common. Phrases that
+several documents mark are compiled into Aho-Corasick automata, one for each
+shard of documents, and all documents are streamed through them. Wherever a
+phrase occurs, the passages around it are compared with those of the other
 documents; what an earlier document has word for word goes.
 """
 
@@ -15,25 +15,23 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.common import kept, lookup
 
-#: Words of a passage and of a phrase in it.
+#: Words of a passage and of a phrase in it. Long phrases seldom repeat where the passage doesn't.
 PASSAGE = 50
-PHRASE = 10
+PHRASE = 25
 
-#: Bytes of text in a shard of documents. Its automaton holds the phrases that occur there.
+#: Bytes of text in a shard of documents, which a task holds. Its automaton has the phrases that occur there.
 SHARD_BYTES = 16 << 20
 
 #: Odd multipliers of the two digests of a run of words.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
-#: What a row of a shard holds: the digest of a text that several documents have, a phrase, or a document.
-TEXT, PHRASES, DOCUMENT = range(3)
-
 PASSAGES = pa.list_(pa.struct([("high", pa.int64()), ("low", pa.int64())]))
 
 
@@ -60,11 +58,17 @@ def lowest_of(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - size)], values[n - size :])
 
 
-def marked_phrases(words: list[bytes], passage: int, phrase: int) -> set[str]:
-    """Of the phrases in each passage the one with the lowest digest."""
-    digests = run_digests(digests_of(words), phrase, MULTIPLIERS[0])
-    places = np.flatnonzero(np.isin(digests, lowest_of(digests, passage - phrase + 1)))
-    return {b" ".join(words[i : i + phrase]).decode() for i in places}
+def marked_phrases(digests: np.ndarray, passage: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases in each passage the one with the lowest digest: their digests, and where each occurs first."""
+    of_phrases = run_digests(digests, phrase, MULTIPLIERS[0])
+    places = np.flatnonzero(np.isin(of_phrases, lowest_of(of_phrases, passage - phrase + 1)))
+    marked, first = np.unique(of_phrases[places], return_index=True)
+    return marked, places[first]
+
+
+def text_digest(words: list[bytes]) -> tuple[int, int]:
+    high, low = np.frombuffer(xxhash.xxh3_128_digest(b" ".join(words)), "i8").tolist()
+    return high, low
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -76,30 +80,54 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
 
 
 class Shard:
-    """The phrases and texts that documents of a shard share with others."""
-
-    def __init__(self, phrase: int):
-        self.phrase, self.texts = phrase, {}
+    """Documents of a shard, and the phrases and texts that they share with others."""
+
+    def __init__(self, docs: pa.RecordBatch, shared: pa.RecordBatch, passage: int, phrase: int):
+        high, low, first = (shared.column(name) for name in ("high", "low", "id"))
+        texts = low.is_valid()
+        self.texts = dict(zip(zip(high.filter(texts).to_pylist(), low.filter(texts).to_pylist()), first.filter(texts).to_pylist()))
+        phrases = set(high.filter(low.is_null()).to_numpy().view("u8").tolist())
+        self.docs, self.passage, self.phrase = docs, passage, phrase
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-
-    def add(self, kind: int, rows: pa.RecordBatch) -> None:
-        texts = rows.column("text").to_pylist()
-        if kind == TEXT:
-            self.texts.update(zip(texts, rows.column("id").to_pylist()))
-        else:
-            for text in texts:
-                self.automaton.add_word(f" {text} ")
-
-    def locate(self, words: list[bytes]) -> np.ndarray:
-        """Where one of the phrases begins, counted in words."""
-        if not len(self.automaton):
-            return np.empty(0, "i8")
-        if self.automaton.kind != ahocorasick.AHOCORASICK:
+        self.digests = []
+        for text in docs.column("text"):
+            words = words_of(text.as_py())
+            self.digests.append(digests_of(words))
+            if len(words) >= passage:
+                marked, places = marked_phrases(self.digests[-1], passage, phrase)
+                for at in (at for digest, at in zip(marked.tolist(), places.tolist()) if digest in phrases):
+                    self.automaton.add_word(f" {b' '.join(words[at : at + phrase]).decode()} ")
+        if len(self.automaton):
             self.automaton.make_automaton()
-        joined = f" {b' '.join(words).decode()} "
-        ends = np.fromiter((end for end, _ in self.automaton.iter(joined)), "i8")
-        spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == ord(" ")) if len(ends) else ends
-        return np.searchsorted(spaces, ends) - self.phrase
+
+    def located(self) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+        """Each document that holds phrases: its number, its words, and where the phrases begin."""
+        for i, text in enumerate(self.docs.column("text") if len(self.automaton) else ()):
+            words = words_of(text.as_py())
+            joined = f" {b' '.join(words).decode()} "
+            ends = np.fromiter((end for end, _ in self.automaton.iter(joined)), "i8")
+            if len(ends) and len(words) >= self.passage:
+                spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == ord(" "))
+                yield i, words, np.searchsorted(spaces, ends) - self.phrase
+
+    def stretches(self) -> Iterator[pa.RecordBatch]:
+        """The rows of ``located_passages``."""
+        seen = set()
+        for i, words, phrases in self.located():
+            id_ = self.docs.column("id")[i].as_py()
+            if self.texts.get(text_digest(words), id_) < id_:
+                starts = np.unique(np.r_[np.arange(0, len(words) - self.passage, self.passage), len(words) - self.passage])
+                lists = [pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), PASSAGES)]
+            else:
+                found = Stretches(self.digests[i], phrases, self.passage, self.phrase)
+                starts, keys = found.places[found.first], list(zip(*found.keys.tolist()))
+                new = np.fromiter((key not in seen for key in keys), bool, len(keys))
+                seen.update(keys)
+                ends = np.r_[0, np.cumsum(found.lengths * new)].astype("i4")
+                listed = pa.StructArray.from_arrays(signed(found.digests[:, np.repeat(new, found.lengths)]), ["high", "low"])
+                lists = [*signed(found.keys), pa.ListArray.from_arrays(ends, listed)]
+            same = self.docs.select(["id", "digest"]).take(pa.array(np.full(len(starts), i)))
+            yield pa.RecordBatch.from_arrays([*same.columns, pa.array(starts.astype("i4")), *lists], ["id", "digest", "start", "high", "low", "passages"])
 
 
 class Stretches:
@@ -109,8 +137,8 @@ class Stretches:
     these are compared first.
     """
 
-    def __init__(self, words: list[bytes], phrases: np.ndarray, passage: int, phrase: int):
-        digests, room = digests_of(words), passage - phrase + 1
+    def __init__(self, digests: np.ndarray, phrases: np.ndarray, passage: int, phrase: int):
+        room = passage - phrase + 1
         of_phrases = run_digests(digests, phrase, MULTIPLIERS[0])
         lowest = lowest_of(of_phrases, room)
         #: Where the passages begin whose lowest phrase is one of ``phrases``.
@@ -126,30 +154,35 @@ class Stretches:
         self.keys = np.add.reduceat(self.digests * power, self.first, axis=1) if len(cut) else self.digests
 
 
-def text_digest(words: list[bytes]) -> str:
-    return xxhash.xxh3_128_hexdigest(b" ".join(words))
+def signed(values: np.ndarray) -> list[pa.Array]:
+    return [pa.array(row) for row in np.ascontiguousarray(values).view("i8")]
 
 
 def shared_phrases(docs: DataFrame, passage: int, phrase: int) -> DataFrame:
-    """Rows (shard, kind, id, digest, text) for the phrases and whole texts that several documents have; id is the first."""
+    """Rows (shard, id, high, low) for the phrases and whole texts that several documents have.
+
+    id is the first that has it. high and low are a text's digest; of a phrase
+    low is null.
+    """
     id_type = docs.schema["id"].dataType.simpleString()
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, kinds, found = [], [], []
+            places, found = [np.empty(0, "i8")], [np.empty((2, 0), "i8")]
             for i, text in enumerate(batch.column("text")):
                 words = words_of(text.as_py())
                 if len(words) >= passage:
-                    marked = [text_digest(words), *marked_phrases(words, passage, phrase)]
-                    places += [i] * len(marked)
-                    kinds += [TEXT] + [PHRASES] * (len(marked) - 1)
-                    found += marked
-            rows = batch.select(["shard", "id"]).take(pa.array(places, "i8"))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(kinds, "i4"), pa.array(found, "string")], ["shard", "id", "kind", "text"])
+                    marked = marked_phrases(digests_of(words), passage, phrase)[0].view("i8")
+                    places.append(np.full(1 + len(marked), i))
+                    found.append(np.c_[text_digest(words), [marked, np.zeros_like(marked)]])
+            places, (high, low) = np.concatenate(places), np.concatenate(found, axis=1)
+            rows = batch.select(["shard", "id"]).take(pa.array(places))
+            is_phrase = np.r_[False, places[1:] == places[:-1]][: len(places)]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(high), pa.array(low, mask=is_phrase)], ["shard", "id", "high", "low"])
 
-    marked = docs.select("shard", "id", "text").mapInArrow(mark, f"shard int, id {id_type}, kind int, text string")
-    known = marked.groupBy("kind", "text").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.collect_set("shard").alias("shards"))
-    return known.where("id < last").select(F.explode("shards").alias("shard"), "kind", "id", F.lit(0).cast("long").alias("digest"), "text")
+    marked = docs.select("shard", "id", "text").mapInArrow(mark, f"shard int, id {id_type}, high long, low long")
+    known = marked.groupBy("high", "low").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.collect_set("shard").alias("shards"))
+    return known.where("id < last").select(F.explode("shards").alias("shard"), "id", "high", "low")
 
 
 def located_passages(docs: DataFrame, shared: DataFrame, passage: int, phrase: int) -> DataFrame:
@@ -160,50 +193,45 @@ def located_passages(docs: DataFrame, shared: DataFrame, passage: int, phrase: i
     earlier document; then passages from the starts given cover it.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-    signed = lambda values: [pa.array(row) for row in np.ascontiguousarray(values).view("i8")]
 
-    def of_documents(shard: Shard, seen: set, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for i, text in enumerate(rows.column("text")):
-            words = words_of(text.as_py())
-            phrases = shard.locate(words) if len(words) >= passage else ()
-            if not len(phrases):
-                continue
-            id_ = rows.column("id")[i].as_py()
-            if shard.texts.get(text_digest(words), id_) < id_:
-                starts = np.unique(np.r_[np.arange(0, len(words) - passage, passage), len(words) - passage])
-                lists = [pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), PASSAGES)]
-            else:
-                found = Stretches(words, phrases, passage, phrase)
-                starts, keys = found.places[found.first], list(zip(*found.keys.tolist()))
-                new = np.fromiter((key not in seen for key in keys), bool, len(keys))
-                seen.update(keys)
-                ends = np.r_[0, np.cumsum(found.lengths * new)].astype("i4")
-                listed = pa.StructArray.from_arrays(signed(found.digests[:, np.repeat(new, found.lengths)]), ["high", "low"])
-                lists = [*signed(found.keys), pa.ListArray.from_arrays(ends, listed)]
-            same = rows.select(["id", "digest"]).take(pa.array(np.full(len(starts), i)))
-            yield pa.RecordBatch.from_arrays([*same.columns, pa.array(starts.astype("i4")), *lists], ["id", "digest", "start", "high", "low", "passages"])
+    def of_shard(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        is_doc = rows.column("is_doc")
+        return Shard(rows.filter(is_doc), rows.filter(pc.invert(is_doc)), passage, phrase).stretches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, shard, seen = None, None, None
+        held, current = [], None
         for batch in batches:
-            keys = np.array([batch.column("shard").to_numpy(), batch.column("kind").to_numpy()])
-            cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
-            for start, end in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
-                rows = batch.slice(start, end - start)
-                number, kind = keys[:, start] if len(rows) else (current, None)
-                if number != current:
-                    current, shard, seen = number, Shard(phrase), set()
-                if kind == DOCUMENT:
-                    found = list(of_documents(shard, seen, rows))
-                    yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else ()
-                elif kind is not None:
-                    shard.add(kind, rows)
-
-    rows = docs.select("shard", F.lit(DOCUMENT).alias("kind"), "id", "digest", "text").union(shared.select("shard", "kind", "id", "digest", "text"))
-    dealt = rows.repartition("shard").sortWithinPartitions("shard", "kind")
+            shards = batch.column("shard").to_numpy()
+            cuts = np.flatnonzero(np.diff(shards)) + 1
+            for start, end in zip(np.r_[0, cuts], np.r_[cuts, len(shards)]):
+                if held and end > start and shards[start] != current:
+                    yield from joined(of_shard(held))
+                    held = []
+                if end > start:
+                    held.append(batch.slice(start, end - start))
+                    current = shards[start]
+        if held:
+            yield from joined(of_shard(held))
+
+    same = docs.select("shard", F.lit(True).alias("is_doc"), "id", "digest", "text")
+    rows = same.unionByName(shared.withColumn("is_doc", F.lit(False)), allowMissingColumns=True)
+    dealt = rows.repartition("shard").sortWithinPartitions("shard")
     return dealt.mapInArrow(run, f"id {id_type}, digest long, start int, high long, low long, passages array<struct<high:long,low:long>>")
 
 
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that aren't small."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if len(held) == 1000:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE, phrase: int = PHRASE) -> DataFrame:
     """Rows (id, digest, starts): where passages of a document begin that a document with a smaller id has.
 
@@ -213,14 +241,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     given = given.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(1 + size // SHARD_BYTES)).cast("int"))
     found = kept(located_passages(given, shared_phrases(given, passage, phrase), passage, phrase))
-    range_of_ids = [F.min("id").alias("first"), F.max("id").alias("last")]
-    stretches = found.where("high is not null").groupBy("high", "low").agg(*range_of_ids, F.max("passages").alias("passages"))
-    each = stretches.select("high", "low", "first", "last", F.posexplode("passages").alias("at", "passage"))
-    repeated = each.groupBy("passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
-    of_stretch = each.select("high", "low", "at", "passage").join(repeated, "passage").groupBy("high", "low").agg(F.collect_list(F.struct("at", "first")).alias("repeated"))
-    earlier = F.filter("repeated", lambda r: r["first"] < F.col("id"))
-    starts = found.join(of_stretch, ["high", "low"]).select("id", "digest", F.transform(earlier, lambda r: r["at"] + F.col("start")).alias("starts"))
-    starts = starts.where(F.size("starts") > 0).union(found.where("high is null").select("id", "digest", F.array("start")))
+    stretches = kept(found.where("high is not null").groupBy("high", "low").agg(F.min("id").alias("first"), F.max("passages").alias("passages")))
+    # Who has an earlier document's stretch repeats all of it; the first to have it may repeat a part of another stretch.
+    whole = found.join(stretches.select("high", "low", "first", F.size("passages").alias("n")), ["high", "low"])
+    each = stretches.select("first", F.posexplode("passages").alias("at", "passage"), "high", "low")
+    earliest = each.groupBy("passage").agg(F.min("first").alias("earliest"), F.max("first").alias("last")).where("earliest < last").drop("last")
+    part = each.join(earliest, "passage").where("earliest < first").groupBy("high", "low").agg(F.collect_list("at").alias("part"))
+    all_of_it = F.sequence(F.lit(0), F.col("n") - 1)
+    places = whole.join(part, ["high", "low"], "left").withColumn("places", F.when(F.col("id") > F.col("first"), all_of_it).otherwise(F.col("part")))
+    starts = places.where("places is not null").select("id", "digest", F.transform("places", lambda at: at + F.col("start")).alias("starts"))
+    starts = starts.union(found.where("high is null").select("id", "digest", F.array("start")))
     return starts.groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
