@@ -71,7 +71,7 @@ def text_digest(words: list[bytes]) -> tuple[int, int]:
     return high, low
 
 
-def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
+def covered(starts: np.ndarray, length: int | np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` places lie in a stretch of ``length`` from one of ``starts``."""
     steps = np.zeros(n + 1, "i8")
     np.add.at(steps, np.clip(starts, 0, n), 1)
@@ -233,8 +233,9 @@ def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE, phrase: int = PHRASE) -> DataFrame:
-    """Rows (id, digest, starts): where passages of a document begin that a document with a smaller id has.
+    """Rows (id, digest, runs): the passages of a document that a document with a smaller id has.
 
+    Each run is where its first passage begins and how many follow word by word.
     ``digest`` is the text's XXH64, as rows may share an id but not a text.
     """
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text")).where("id is not null and text is not null")
@@ -247,11 +248,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     each = stretches.select("first", F.posexplode("passages").alias("at", "passage"), "high", "low")
     earliest = each.groupBy("passage").agg(F.min("first").alias("earliest"), F.max("first").alias("last")).where("earliest < last").drop("last")
     part = each.join(earliest, "passage").where("earliest < first").groupBy("high", "low").agg(F.collect_list("at").alias("part"))
-    all_of_it = F.sequence(F.lit(0), F.col("n") - 1)
-    places = whole.join(part, ["high", "low"], "left").withColumn("places", F.when(F.col("id") > F.col("first"), all_of_it).otherwise(F.col("part")))
-    starts = places.where("places is not null").select("id", "digest", F.transform("places", lambda at: at + F.col("start")).alias("starts"))
-    starts = starts.union(found.where("high is null").select("id", "digest", F.array("start")))
-    return starts.groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    run = lambda start, n: F.struct(start.cast("int").alias("start"), n.cast("int").alias("n"))
+    all_of_it, one = F.array(run(F.col("start"), F.col("n"))), F.lit(1)
+    runs = F.when(F.col("id") > F.col("first"), all_of_it).otherwise(F.transform("part", lambda at: run(at + F.col("start"), one)))
+    runs = whole.join(part, ["high", "low"], "left").select("id", "digest", runs.alias("runs")).where("runs is not null")
+    runs = runs.union(found.where("high is null").select("id", "digest", F.array(run(F.col("start"), one))))
+    return runs.groupBy("id", "digest").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE, phrase: int = PHRASE) -> DataFrame:
@@ -269,19 +271,20 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, left = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, runs in zip(batch.column("text"), batch.column("runs")):
                 words = words_of(text.as_py())
                 counts.append(len(words))
-                if starts.is_valid:
-                    gone = covered(starts.values.to_numpy().astype("i8"), passage, len(words))
+                if runs.is_valid:
+                    start, n = (values.to_numpy().astype("i8") for values in runs.values.flatten())
+                    gone = covered(start, n + passage - 1, len(words))
                     words = [word for word, out in zip(words, gone) if not out]
                 removed.append(counts[-1] - len(words))
                 left.append(b" ".join(words))
             columns = [batch.column("id"), pa.array(counts, "i8"), pa.array(removed, "i8"), pa.array(left, "binary").cast("string")]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "text"])
 
-    repeated = lookup(kept(repeated_passages(docs, id_col, text_col, passage, phrase)))
+    repeated = lookup(kept(repeated_passages(docs, id_col, text_col, passage, phrase)), F.size("runs"))
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
-    rows = given.join(repeated, ["id", "digest"], "left").select("id", "text", "starts")
+    rows = given.join(repeated, ["id", "digest"], "left").select("id", "text", "runs")
     found = rows.mapInArrow(strip, f"id {id_type}, n_words long, n_removed long, text string")
     return found.withColumnRenamed("id", id_col)
