@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from sluice.plans.runs import DailyJob, JobConfig
-from sluice.plans.tables import VersionedTable
+from sluice.plans.days import DayTable
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.streaming import run_current_state
 
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         report = job.run(CsvDayFolders(spark, args.raw))
         report.show(report.count(), truncate=False)
     else:
-        table = VersionedTable(spark, f"{args.lake}/stream_silver")
+        table = DayTable(spark, f"{args.lake}/stream_silver")
         run_current_state(spark, args.raw, table, f"{args.lake}/_stream_checkpoint",
                           extras=args.extra_column, files_per_batch=args.files_per_batch)
 

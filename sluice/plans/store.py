@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,6 +24,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def write_dirs(rows: DataFrame, path: str, column: str) -> list[str]:
+    """Write ``rows`` to one folder per value of ``column`` below ``path``; return the folders' names.
+
+    Large folders are split over several tasks. What a failed attempt left is replaced.
+    """
+    rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+    return [d for d in list_dirs(rows.sparkSession, path) if d.startswith(f"{column}=")]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this job wrote itself (a stale version or partition)."""
     fs, p = _fs(spark, path)
@@ -40,6 +55,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that readers see only once it is whole; fail if it is there already."""
+    folder, _, name = path.rpartition("/")
+    write_text(spark, f"{folder}/_{name}.new", text)
+    fs, new = _fs(spark, f"{folder}/_{name}.new")
+    if path_exists(spark, path) or not fs.rename(new, _fs(spark, path)[1]):
+        raise RuntimeError(f"{path} was written by another run")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -130,6 +130,21 @@ class Ledger:
         self.replace(keep)
 
 
+@dataclass
+class FileLog:
+    """Delivered files that a run has ingested, one row per (folder, file_name); runs only append."""
+
+    spark: SparkSession
+    root: str
+
+    def read(self) -> DataFrame:
+        schema = "folder string, file_name string"
+        return self.spark.read.schema(schema).parquet(self.root) if path_exists(self.spark, self.root) else self.spark.createDataFrame([], schema)
+
+    def add(self, files: DataFrame) -> None:
+        files.select("folder", "file_name").distinct().write.mode("append").parquet(self.root)
+
+
 @dataclass
 class WarehouseTable:
     """The warehouse table: a catalog table partitioned by day, so a day's load can be repeated."""

@@ -112,3 +112,32 @@ def daily_runs_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     state = latest_per_key(kept, "order_id", ("sale_date",), ("file_path", "line_no"))
     return state.select("order_id", "customer_id", "product", "category", "quantity", "price", "total",
                         "discount_percent", "order_date", "ship_date", "sale_date", "final_price", "file_name")
+
+
+def upsert_touched_days(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the latest day into the stored current state; per stored day, what the merge replaced and wrote."""
+    d, day = Snapshot(spark, root).deliveries(), SALES.batch_column
+    newest = max(r.batch_date for r in d.folder_info() if r.batch_date is not None)
+    last = d.batch_folders(since=newest)
+    job = new_job(spark, "touched_days")
+    for folders in (d.batch_folders(until=newest - dt.timedelta(days=1)), last):
+        replaced = job.upsert(d.transformed(folders).drop("folder", "file_name", "line_no"))
+    versions = job.silver.versions()
+    before, after = (job.silver.state(v)["days"] for v in versions[-2:])
+    rows = lambda version, name: job.silver.read(version).groupBy(day).agg(F.count("*").alias(name))
+    folders = sorted({*before, *after})
+    days = [(dt.date.fromisoformat(f.partition("=")[2]), replaced.get(f, 0), before.get(f) != after.get(f)) for f in folders]
+    report = spark.createDataFrame(days, f"{day} date, replaced bigint, touched boolean")
+    report = report.join(rows(versions[-2], "rows_before"), day, "left").join(rows(versions[-1], "rows_after"), day, "left").fillna(0)
+    return report.select(day, "rows_before", "replaced", "rows_after", "touched")
+
+
+def late_file_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job on the files that its daily runs saw, then bring in those that came too late; one row per late line."""
+    snap, job = Snapshot(spark, root), new_job(spark, "backfill")
+    full = snap.deliveries()
+    _, plan = arrival_plan(spark, root)
+    seen = plan.filter("read").select("folder", "file_name")
+    job.run(Deliveries(snap.lines.join(seen, ["folder", "file_name"], "left_semi"), landing_uri=full.landing_uri))
+    found = job.backfill(full)
+    return found.select(F.concat_ws("/", "folder", "file_name").alias("path"), "line_no", "order_id", "sale_date", "outcome")

@@ -67,6 +67,10 @@ class Deliveries:
         return self.lines.filter(F.col("line_no") == 1).select(
             "folder", "file_name", F.col("line").alias("header"))
 
+    def files(self) -> DataFrame:
+        """Every delivered file: folder, file_name."""
+        return self.header_lines().select("folder", "file_name")
+
     def folder_headers(self) -> DataFrame:
         """One row per folder: its day, how many distinct headers its files have, and the names."""
         heads = self.header_lines().groupBy("folder").agg(
