@@ -40,13 +40,13 @@ def kept(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
-def lookup(frame: DataFrame, entries: Column | None = None) -> DataFrame:
-    """``frame`` (already kept) with a broadcast hint if it has few enough rows.
+def lookup(frame: DataFrame, entries: Column | None = None, most: int = LOOKUP_ROWS) -> DataFrame:
+    """``frame`` (already kept) with a broadcast hint if it has at most ``most`` rows.
 
     Where rows hold lists, ``entries`` is their length, and the bound is ten
     times as many entries.
     """
-    few = frame.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS
+    few = frame.limit(most + 1).count() <= most
     if few and entries is not None:
         few = (frame.agg(F.sum(entries)).first()[0] or 0) <= 10 * LOOKUP_ROWS
     return F.broadcast(frame) if few else frame

@@ -45,7 +45,7 @@ CLASSES = [
 PART = r"(?:(?:[A-Z]*+[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+"
 
 #: Runs that are no secrets: UUIDs, words joined by dashes or underscores, examples, and paths and the like, all of whose parts are words or numbers.
-ALLOWED = r"(?i:^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]+([_-][a-z]+)+[_-]?[0-9]*$|example|placeholder|x{6})|^" + PART + "(?:[/_=+-]" + PART + ")++$"
+ALLOWED = r"(?i:^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]++([_-][a-z]++)++[_-]?[0-9]*$|example|placeholder|x{6})|^" + PART + "(?:[/_=+-]" + PART + ")++$"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
