@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,12 @@ from sluice.llm.common import shared
 
 SPACE = "▁"
 
-#: Words that a task remembers at most; it then starts anew.
-REMEMBERED = 500_000
+#: Characters of words that a task remembers at most; it then starts anew. Longer words aren't remembered.
+REMEMBERED = 5_000_000
+SHORT = 40
+
+#: Words from this length on are merged one pair at a time, since each round over all of them would cost their length.
+LONG = 2_000
 
 #: Rows that are handed on at a time.
 ROWS = 500
@@ -65,10 +70,44 @@ class Pieces:
         #: Farther apart than this, merges of one rank can't touch each other's symbols.
         self.apart = 2 * max(map(len, ids)) + 2
         longest = max((len(t) for t in ids if not t.strip(SPACE)), default=1)
+        #: Characters that stand side by side in some piece; no merge can join others.
+        self.joined = frozenset(t[k : k + 2] for t in ids for k in range(len(t) - 1))
         self.words = re.compile(f"{SPACE}{{{longest}}}(?={SPACE})|{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def split(self, text: str) -> list[str]:
-        return self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        """Parts of the text, as it is encoded, that no merge joins."""
+        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        if all(len(word) <= SHORT for word in words):
+            return words
+        return [part for word in words for part in (self.cut(word) if len(word) > SHORT else [word])]
+
+    def cut(self, word: str) -> list[str]:
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
+    def encode_long(self, word: str) -> np.ndarray:
+        """The ids of one long word: the best merge comes next, of equal ones the leftmost."""
+        if "merges" not in self.__dict__:
+            self.merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+            self.id_of = dict(zip(map(chr, self.chars.tolist()), self.char_ids.tolist()))
+        symbols = [self.id_of.get(c, -1 - ord(c)) for c in word]
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        merge_at = lambda i, j: self.merges.get(symbols[i] * self.n + symbols[j]) if symbols[i] >= 0 and symbols[j] >= 0 else None
+        todo = [(found[0], i, symbols[i], symbols[i + 1]) for i in range(len(word) - 1) if (found := merge_at(i, i + 1))]
+        heapify(todo)
+        while todo:
+            _, i, left, right = heappop(todo)
+            j = after[i]
+            if symbols[i] != left or j == len(word) or symbols[j] != right:
+                continue  # one of the two has been merged otherwise
+            symbols[i], symbols[j], after[i] = merge_at(i, j)[1], None, after[j]
+            if after[i] < len(word):
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < len(word) and (found := merge_at(a, b)):
+                    heappush(todo, (found[0], a, symbols[a], symbols[b]))
+        left = np.array([s for s in symbols if s is not None], "i8")
+        return left.astype("i4") if left.min() >= 0 else self.with_bytes(left)
 
     def pair_at(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each symbol and the next in its word: the rank of their merge (or NONE), and its place in ``merged``."""
@@ -127,16 +166,21 @@ class Encoder:
     """Encodes texts and remembers the words it has met."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.known = pieces, {}
+        self.pieces, self.known, self.size = pieces, {}, 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
         split = [self.pieces.split(text) for text in texts]
         new = list({word for words in split for word in words if word not in self.known})
-        if new:
-            self.known.update(zip(new, self.pieces.encode_words(new)))
-        return [np.concatenate([self.known[w] for w in words]) if words else np.empty(0, "i4") for words in split]
+        usual, long = [w for w in new if len(w) < LONG], [w for w in new if len(w) >= LONG]
+        found = dict(zip(usual, self.pieces.encode_words(usual))) if usual else {}
+        found |= {word: self.pieces.encode_long(word) for word in long}
+        ids = [[found[w] if w in found else self.known[w] for w in words] for words in split]
+        kept = {word: part for word, part in found.items() if len(word) <= SHORT}
+        self.known.update(kept)
+        self.size += sum(map(len, kept))
+        return [np.concatenate(parts) if parts else np.empty(0, "i4") for parts in ids]
 
 
 def encode_and_decode(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,7 +189,8 @@ def encode_and_decode(docs: DataFrame, model_file: str | None = None, id_col: st
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the
     environment variable TOKENIZER_DIR names; only the driver reads it. Null
     and empty texts have no ids and an empty decoded text. Repeated rows are
-    kept. Other columns are not read. No documents give no rows.
+    kept. Texts of any length are taken whole, also without spaces. Other
+    columns are not read. No documents give no rows.
     """
     pieces = shared(docs.sparkSession, Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
