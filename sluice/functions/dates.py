@@ -1,8 +1,9 @@
 """Folder names and dates.
 
-A batch folder is named after its day, day first, with a four-digit year;
-day and month may lack zero padding (``7-3-2025``). Anything else, including
-impossible days such as ``31-02-2025``, is not a batch folder.
+A batch folder is named after its day, in the form that the dataset's rules
+give. Orders come day first, with a four-digit year; day and month may lack
+zero padding (``7-3-2025``). Anything else, including impossible days such as
+``31-02-2025``, is not a batch folder.
 """
 
 from __future__ import annotations
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 
 from sluice.config import SALES, SalesRules
 
-# Shape of a day-first folder name: day, month, four-digit year.
-FOLDER_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,7 +21,7 @@ def _col(c: Column | str) -> Column:
 def parse_batch_date(folder: Column | str, rules: SalesRules = SALES) -> Column:
     """Folder name to date; NULL when the name is not a real calendar day."""
     c = _col(folder)
-    return F.when(c.rlike(FOLDER_SHAPE), F.try_to_date(c, rules.folder_format))
+    return F.when(c.rlike(rules.folder_shape), F.try_to_date(c, rules.folder_format))
 
 
 def batch_label(day: Column | str, rules: SalesRules = SALES) -> Column:

@@ -14,6 +14,12 @@ def parse_double(value: Column) -> Column:
     return value.try_cast("double")
 
 
+def whole_key(value: Column) -> Column:
+    """Text to a whole number; text that is none fails the job, as rows would lose their key."""
+    refused = F.raise_error(F.concat(F.lit("not a whole number: "), value)).cast("bigint")
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("bigint"), refused))
+
+
 def clamp(value: Column, lo: float = 0.0, hi: float = 1.0) -> Column:
     """Clamp into [lo, hi]. NULL stays NULL; NaN counts as above every number."""
     return F.when(value < lo, F.lit(lo)).when(value > hi, F.lit(hi)).otherwise(value)

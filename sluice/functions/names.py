@@ -3,7 +3,8 @@
 A delivered header name is trimmed of spaces, tabs and line breaks at both
 ends, lower-cased, and each remaining space becomes ``_``. Punctuation stays,
 and two spaces give two underscores, so ``Promo  Code`` and ``Promo Code``
-are different columns.
+are different columns. A column without a name, as a comma at the end of the
+header makes it, is named after its place: ``_c11``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ def normalize_name_col(name: Column) -> Column:
     return F.replace(F.lower(trimmed), F.lit(" "), F.lit("_"))
 
 
+def header_names(names: Column) -> Column:
+    """The normalised names of a header's columns."""
+    named = lambda name, i: F.when(name == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(name)
+    return F.transform(F.transform(names, normalize_name_col), named)
+
+
 def plain_path(uri: Column) -> Column:
     """A file's location as it is named in the store: ``a%20b.csv`` is ``a b.csv``, and ``+`` stays."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

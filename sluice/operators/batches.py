@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from sluice.config import SALES, SalesRules
 from sluice.functions.dates import parse_batch_date
 
-ACTIONS = ("ingest", "republish", "skip", "invalid")
-
 
 def manifest(listing: DataFrame, rules: SalesRules = SALES, folder: str = "folder") -> DataFrame:
     """Distinct top-level folders of a listing with their parsed day: (folder, batch_date)."""

@@ -1,4 +1,4 @@
-"""The curated (gold) history: nine business columns, one Parquet partition per day."""
+"""The curated (gold) history: a dataset's business columns, one Parquet partition per day."""
 
 from __future__ import annotations
 
@@ -6,23 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.config import SALES, SalesRules
 
-GOLD_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("quantity", T.DoubleType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("total", T.DoubleType()),
-    T.StructField("order_date", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-])
-
-
 def curate(df: DataFrame, rules: SalesRules = SALES) -> DataFrame:
     """Select the gold columns in published order."""
     return df.select(*[F.col(c) for c in rules.gold_columns])
@@ -54,9 +40,10 @@ def write_gold(df: DataFrame, root: str, day: dt.date | None = None, rules: Sale
 
 
 def read_gold(spark: SparkSession, root: str, rules: SalesRules = SALES) -> DataFrame:
-    """The gold root read back; ``sale_date`` comes back as a date from the ISO folder names."""
+    """The gold root read back; the day comes back as a date from the ISO folder names."""
     from sluice.plans.store import list_dirs
 
+    schema = ", ".join(f"`{c}` {rules.type_of(c)}" for c in rules.gold_columns)
     if not any(d.startswith(f"{rules.batch_column}=") for d in list_dirs(spark, root)):
-        return spark.createDataFrame([], GOLD_SCHEMA)
-    return spark.read.schema(GOLD_SCHEMA).option("basePath", root).parquet(root)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(root)

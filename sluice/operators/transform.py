@@ -16,16 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.config import SALES, SalesRules
-from sluice.functions.measures import clamp, discounted, inferred_text, parse_double
+from sluice.functions.measures import clamp, discounted, inferred_text, parse_double, whole_key
 from sluice.functions.names import normalize_name
 
-# Silver columns in stored order; columns that arrive later follow them.
-SILVER_BASE = [
-    "order_id", "customer_id", "product", "category", "quantity", "price", "total",
-    "discount_percent", "discount_amount", "order_date", "ship_date",
-    "file_path", "sale_date", "final_price", "year", "month", "day",
-]
-DERIVED = ("file_path", "sale_date", "final_price", "year", "month", "day")
 LINEAGE = ["folder", "file_name", "line_no"]
 
 
@@ -43,7 +36,7 @@ def _kind(c: str) -> Column:
 
 def extra_columns(columns: Iterable[str], rules: SalesRules = SALES) -> list[str]:
     """Columns outside the rules, in the order given; they are stored as text."""
-    return [c for c in columns if c not in SILVER_BASE]
+    return [c for c in columns if c not in rules.stored]
 
 
 def measure(c: str, rules: SalesRules = SALES) -> Column:
@@ -61,45 +54,25 @@ def text_value(c: str) -> Column:
 
 def used_columns(rules: SalesRules = SALES, extras: Iterable[str] = ()) -> tuple[list[str], list[str], list[str]]:
     """(every column the cleaning reads, the free-text ones among them, the defaulted measures)."""
-    names = [rules.key, *rules.text_columns, *rules.measures, *rules.date_columns]
+    names = list(rules.delivered)
     names += [c for c in extra_columns(extras, rules) if c not in names]
     text = [c for c in names if c in rules.text_columns or c in extra_columns(extras, rules)]
     return names, text, list(rules.default_map)
 
 
-def flatten(records: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
-    """Records holding a ``fields`` map (and optionally ``kinds``) as flat ``_raw_``/``_has_``/``_kind_`` columns."""
-    names, text, presence = used_columns(rules, extras)
-    has_kinds = "kinds" in records.columns
-    cols = [F.col(c) for c in records.columns if c not in ("fields", "kinds")]
-    cols += [F.col("fields")[c].alias(f"_raw_{c}") for c in names]
-    cols += [F.map_contains_key("fields", F.lit(c)).alias(f"_has_{c}") for c in presence]
-    cols += [(F.col("kinds")[c] if has_kinds else F.lit(None).cast("string")).alias(f"_kind_{c}") for c in text]
-    return records.select(*cols)
-
-
 def silver_expressions(rules: SalesRules = SALES, extras: Iterable[str] = ()) -> list[Column]:
-    """The projection from a flattened record (see ``flatten``) to a silver row."""
-    rate = clamp(measure(rules.rate, rules))
-    total = measure(rules.total, rules)
+    """The projection from a flat row (``_raw_``/``_has_``/``_kind_`` columns) to a stored one."""
     day = F.col("batch_date")
-    cols: dict[str, Column] = {rules.key: _raw(rules.key).cast("bigint")}
-    for c in rules.text_columns:
-        cols[c] = text_value(c)
-    for c in rules.measures:
-        cols[c] = measure(c, rules)
-    cols[rules.rate] = rate
-    for c in rules.date_columns:
-        cols[c] = _raw(c)
-    cols["file_path"] = F.col("file_path")
-    cols[rules.batch_column] = day
-    cols["final_price"] = discounted(total, rate)
-    cols["year"] = F.year(day)
-    cols["month"] = F.month(day)
-    cols["day"] = F.dayofmonth(day)
-    ordered = [cols[c].alias(c) for c in SILVER_BASE]
-    ordered += [text_value(c).alias(c) for c in extra_columns(extras, rules)]
-    return ordered
+    cols: dict[str, Column] = {rules.key: whole_key(_raw(rules.key))}
+    cols |= {c: text_value(c) for c in (*rules.text_columns, *extra_columns(extras, rules))}
+    cols |= {c: measure(c, rules) for c in rules.measures}
+    cols |= {c: _raw(c) for c in rules.date_columns}
+    if rules.rate:
+        cols[rules.rate] = clamp(cols[rules.rate])
+        cols["final_price"] = discounted(cols[rules.total], cols[rules.rate])
+    cols |= {"file_path": F.col("file_path"), rules.batch_column: day}
+    cols |= {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+    return [cols[c].alias(c) for c in (*rules.stored, *extra_columns(extras, rules))]
 
 
 def transform_flat(flat: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
@@ -111,11 +84,6 @@ def transform_flat(flat: DataFrame, rules: SalesRules = SALES, extras: Iterable[
     return flat.select(*LINEAGE, *silver_expressions(rules, extras))
 
 
-def transform_records(records: DataFrame, rules: SalesRules = SALES, extras: Iterable[str] = ()) -> DataFrame:
-    """Records with a ``fields`` map to silver rows, keeping folder, file_name and line_no."""
-    return transform_flat(flatten(records, rules, extras), rules, extras)
-
-
 def silver_columns(df: DataFrame) -> DataFrame:
     """Drop the lineage columns, keeping what the stored table holds."""
     return df.drop(*LINEAGE)
@@ -141,11 +109,6 @@ def with_batch_date(df: DataFrame, batch_date, rules: SalesRules = SALES) -> Dat
     return df.withColumn(rules.batch_column, value)
 
 
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Location of each row's source file, read at the scan."""
-    return df.withColumn("file_path", F.col("_metadata.file_path"))
-
-
 def cast_or_default(df: DataFrame, rules: SalesRules = SALES) -> DataFrame:
     """Parse each defaulted measure as double, or add its default when the column is absent."""
     cols = {}

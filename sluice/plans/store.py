@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,6 +48,22 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first line of each file; no more of the files is read than a buffer."""
+    jvm = spark.sparkContext._jvm
+
+    def first(path: str) -> str:
+        fs, p = _fs(spark, path)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            return lines.readLine() or ""
+        finally:
+            lines.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(first, paths))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

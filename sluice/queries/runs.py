@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.config import SALES
+from sluice.config import SALES, SalesRules
 from sluice.operators.merge import latest_per_key
 from sluice.plans.runs import DailyJob, JobConfig
 from sluice.queries.folders import arrival_plan
@@ -21,11 +22,11 @@ WATERMARK_DAY = dt.date(2025, 1, 31)
 UPSERT_FOLDERS = ("01-11-2024", "15-01-2025")
 
 
-def new_job(spark: SparkSession, name: str, properties: tuple = ()) -> DailyJob:
+def new_job(spark: SparkSession, name: str, properties: tuple = (), rules: SalesRules = SALES) -> DailyJob:
     root = work_dir(spark, name)
     tag = uuid.uuid4().hex[:10]
     return DailyJob(spark, JobConfig(root=root, warehouse_table=f"{name}_warehouse_{tag}",
-                                     silver_table=f"{name}_silver_{tag}", properties=properties))
+                                     silver_table=f"{name}_silver_{tag}", properties=properties, rules=rules))
 
 
 def source_until(spark: SparkSession, root: str, until: dt.date | None = None, since: dt.date | None = None) -> Deliveries:
@@ -54,6 +55,16 @@ def bootstrap_run(spark: SparkSession, root: str) -> DataFrame:
     return _with_listing(spark, root, report)
 
 
+def declared_schema_run(spark: SparkSession, root: str) -> DataFrame:
+    """The current state after a first run with declared types: a whole number as key, measures as double, all else as delivered."""
+    job = new_job(spark, "declared", rules=replace(SALES, infer=False))
+    job.run(Deliveries(Snapshot(spark, root).lines, rules=job.rules))
+    table, late = job.silver.read(), ["promo_code", "sales_channel"]
+    table = table.withColumns({c: F.lit(None).cast("string") for c in late if c not in table.columns})
+    return table.select("order_id", "customer_id", "product", "category", "quantity", "price", "total", "discount_percent",
+                        "order_date", "ship_date", "sale_date", "final_price", *late)
+
+
 def _with_listing(spark: SparkSession, root: str, report: DataFrame) -> DataFrame:
     """Report rows for every listed folder, also folders that only hold header lines or no lines."""
     from sluice.operators.batches import manifest

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from sluice.config import SALES, SalesRules
 from sluice.functions.dates import parse_batch_date
 from sluice.functions.measures import INTEGRAL, value_kind
-from sluice.functions.names import normalize_name_col
+from sluice.functions.names import header_names
 
 LINE_KEYS = ["folder", "file_name", "line_no"]
 
@@ -82,7 +82,7 @@ class Deliveries:
             "headers",
             "header",
             raw_names.alias("raw_names"),
-            F.transform(raw_names, normalize_name_col).alias("names"),
+            header_names(raw_names).alias("names"),
         )
 
     def days(self) -> list[Row]:
@@ -203,8 +203,6 @@ class Deliveries:
             *[c.alias(f"_raw_{n}") for c, n in zip(cols, names)],
             *[F.col(f"`p_{c}`").isNotNull().alias(f"_has_{c}") for c in presence])
 
-    needs_kinds = True
-
     def value_kinds(self, flat: DataFrame, names: list[str]) -> DataFrame:
         return infer_kinds(flat, names)
 
@@ -227,7 +225,7 @@ class Deliveries:
             folders = self.batch_folders()
         extras = [c for c, _ in self.column_order(folders)]
         names, text, presence = used_columns(self.rules, extras)
-        if infer:
+        if infer and self.rules.infer:
             flat = self.typed_flat(folders, names, text, presence)
         else:
             flat = self.flat(folders, names, presence)
