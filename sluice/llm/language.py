@@ -19,8 +19,8 @@ from sluice.llm.common import shared, text_of
 #: Labelled documents that the model learns from, about, in each language.
 LEARNED_DOCS = 2_000
 
-#: Entries of the model over all languages and lengths; the most frequent stay.
-MODEL_ENTRIES = 400_000
+#: Entries of each length by which a language is known, its most frequent ones.
+LANGUAGE_ENTRIES = 16_000
 
 #: Lengths of character sequences; words have a mark at either end.
 LENGTHS = (5, 4, 3, 2, 1)
@@ -113,7 +113,9 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """A model of the languages in ``lang_col``; rows without a label or text teach nothing.
 
     Learns from about ``LEARNED_DOCS`` documents of each language, chosen by a
-    digest of their ids, and keeps ``MODEL_ENTRIES`` entries.
+    digest of their ids, and keeps the
+    ``LANGUAGE_ENTRIES`` most frequent entries of each language and length. An entry
+    that one language keeps has its counts in all of them.
     """
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.lower(text_of(text_col)).alias("text"))
     sizes = dict(rows.groupBy("lang").count().collect())
@@ -128,7 +130,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     entries = words.select("lang", "n", F.explode(F.concat(F.array(entry(0)(F.col("text"))), *pieces)).alias("entry"))
     counts = entries.groupBy("lang", "entry.length", "entry.text").agg(F.sum("n").alias("n"))
     most = Window.partitionBy("lang", "length").orderBy(F.col("n").desc(), "text")
-    top = counts.withColumn("place", F.row_number().over(most)).where(F.col("place") <= MODEL_ENTRIES // (len(sizes) * (len(LENGTHS) + 1)))
+    placed = counts.withColumn("place", F.row_number().over(most))
+    top = placed.withColumn("place", F.min("place").over(Window.partitionBy("length", "text"))).where(F.col("place") <= LANGUAGE_ENTRIES)
     return LanguageModel(*(column.to_pylist() for column in top.where("text != ' '").select("lang", "length", "text", "n").toArrow().columns))
 
 

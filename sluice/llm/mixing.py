@@ -1,11 +1,12 @@
 """Mix sources to target weights.
 
-The words to take are dealt to the sources one by one by the Sainte-Lague
-method: the next word goes to the highest quotient of target and 2 n + 1, n
-being the words a source has. They are then taken from the source's documents
-in a seeded order, again from the start where it has too few. Shards are
-stretches of that order. They only divide the work: what a source gets doesn't
-depend on how its documents are spread over them.
+The mix consists of blocks of equally many words. They are dealt to the
+sources by the Sainte-Lague method: the next block goes to the highest quotient
+of target and 2 n + 1, n being the blocks a source has. A source's documents
+are in a seeded order, which is cut into shards; each shard gets a whole number
+of the source's blocks by its size, and what rounding takes from one the next
+one gets. A shard's blocks are taken in the seeded order, again from the start
+where it has too few.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ WEIGHTS = (1, 2, 3)
 #: No document is taken more often than this.
 MOST_REPEATS = 3
 
-#: Documents that a shard holds about.
-SHARD_DOCS = 20_000
+#: Words of a block. Blocks are smaller where a source's target is under 50 of them, so that all targets are met.
+BLOCK_WORDS = 100
+
+#: Documents that a shard of a source holds about; thin sources have few shards.
+SHARD_DOCS = 5_000
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -74,25 +78,27 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     seed give the same mix.
     """
     sized = kept(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
-    of_source = kept(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")))
-    rows, total = of_source.agg(F.sum("rows"), F.sum("source_size")).first()
-    wanted = kept(targets(of_source.drop("rows")))
-    quotas = block_quotas(wanted.select(F.lit(0).alias("shard"), "source", F.col("target").alias("share")), max(total or 0, 1))
-    quotas = quotas.select(F.col("source").alias("_source"), "quota")
-    words = F.least(F.coalesce("quota", F.lit(0)), MOST_REPEATS * F.col("source_size"))
-    wanted = wanted.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), "source_size", "target", words.alias("words"))
-    # The shard grows with the place in the order, so that the words before a shard are those of the shards before it.
-    sized = sized.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-    sized = sized.withColumn("shard", F.floor((F.col("draw") / 2.0**64 + 0.5) * (1 + (rows or 0) // SHARD_DOCS)))
-    up_to = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
-    skipped = F.coalesce(F.sum("cell_size").over(up_to(Window.partitionBy("source").orderBy("shard"))), F.lit(0))
-    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")).withColumn("skipped", skipped)
-    cells = cells.join(wanted, F.col("source").eqNullSafe(F.col("_source")))
-    cells = lookup(kept(cells.select(F.col("shard").alias("_shard"), "_source", "skipped", "source_size", "target", "words")))
-    before = F.coalesce(F.sum("size").over(up_to(Window.partitionBy("shard", "source").orderBy("draw", "id", "size"))), F.lit(0))
+    wanted = kept(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))))
+    total, least = wanted.agg(F.sum("source_size"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    block = max(1, min(BLOCK_WORDS, int(least or 0) // 50))
+    quotas = block_quotas(wanted.select(F.lit(0).alias("shard"), "source", F.col("target").alias("share")), max(round((total or 0) / block), 1))
+    quotas = quotas.select(F.col("source").alias("_source"), F.col("quota").alias("source_quota"))
+    shards = (1 + F.floor(F.col("rows") / SHARD_DOCS)).alias("shards")
+    wanted = wanted.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), "source_size", "target", F.coalesce("source_quota", F.lit(0)).alias("source_quota"), shards)
+    # The shard grows with the draw, by which the words of a shard are in order.
+    draw = F.xxhash64(F.lit(seed), "id")
+    sized = sized.withColumn("draw", draw).join(lookup(kept(wanted.select("_source", "shards").where("shards > 1"))), F.col("source").eqNullSafe(F.col("_source")), "left")
+    sized = sized.withColumn("shard", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.coalesce("shards", F.lit(1)))).drop("_source", "shards")
+    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")).join(wanted, F.col("source").eqNullSafe(F.col("_source")))
+    # A source's blocks are rounded over all shards up to this one, so that what one shard lacks the next one gets.
+    up_to = F.sum("cell_size").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+    blocks = lambda words: F.round(F.coalesce(F.try_divide(F.col("source_quota") * words, "source_size"), F.lit(0))).cast("long")
+    words = F.least((blocks(up_to) - blocks(up_to - F.col("cell_size"))) * block, MOST_REPEATS * F.col("cell_size"))
+    cells = lookup(kept(cells.select(F.col("shard").alias("_shard"), "_source", "source_size", "target", "cell_size", words.alias("words"))))
+    before = F.sum("size").over(Window.partitionBy("shard", "source").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1))
     same = (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source"))
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
-    last = F.col("words") - F.col("rounds") * F.col("source_size") - F.col("skipped") - F.col("before")
+    rounds = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
+    last = F.col("words") - F.col("rounds") * F.col("cell_size") - F.coalesce("before", F.lit(0))
     taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last))
     mixed = sized.withColumn("before", before).join(cells, same).withColumn("rounds", rounds)
     return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"))

@@ -21,8 +21,8 @@ MAX_REPEATED_PERCENT = 50
 #: A host is rejected if more than this share of its documents is expected to fail.
 MAX_HOST_FAILURES = 0.75
 
-#: The prior counts as at most so many documents, also where all hosts fail alike.
-MAX_PRIOR = 1000.0
+#: The prior counts as at most so many documents, so that a host with many is judged by its own.
+MAX_PRIOR = 20.0
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -67,15 +67,15 @@ def host_verdicts(judged: DataFrame, host_col: str, limit: float = MAX_HOST_FAIL
     """One row per host: ``host``, ``failure_rate`` (shrunk) and ``host_failed``.
 
     The prior has the mean of the hosts' rates and, by the method of moments,
-    their spread. Rows without a host are left out.
+    their spread without the part that chance adds to rates of few documents. Rows without a host are left out.
     """
     hosts = judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host")).agg(
         F.count("*").alias("n"), F.sum(F.col("quality.base_failed").cast("long")).alias("failures"))
     hosts = kept(hosts)
     rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, spread = mean or 0.0, spread or 0.0
-    weight = min(MAX_PRIOR, max(0.0, mean * (1 - mean) / spread - 1)) if spread else MAX_PRIOR
+    mean, spread, few = (x or 0.0 for x in hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first())
+    own = spread - mean * (1 - mean) * few
+    weight = min(MAX_PRIOR, max(0.0, mean * (1 - mean) / own - 1)) if own > 0 else MAX_PRIOR
     shrunk = (F.col("failures") + weight * mean) / (F.col("n") + weight)
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > limit).alias("host_failed"))
 
