@@ -139,7 +139,9 @@ def guess_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text
     """``docs`` with a column ``language``: a structure of ``lang`` and ``score``, the probability from 0 to 1.
 
     Null texts and texts without letters get ``und`` and 0. The guess depends
-    on the text alone. Repeated rows are kept. No documents give no rows.
+    on the whole text alone, however long; of equally likely languages the
+    model's first counts. Repeated rows are kept. No documents give no rows.
+    A column ``language`` that ``docs`` already has is replaced.
     """
     model_there = shared(docs.sparkSession, model)
 
