@@ -1,8 +1,11 @@
 """Rows are shuffled only where a key needs it, whatever the number of folders, files and headers."""
 
 
+from sluice.functions.measures import is_number, parse_double
+from sluice.sources.csvfiles import CsvDayFolders
+from sluice.sources.landed import Deliveries
 from sluice.streaming.files import few_files, file_flat, text_files
-from tests.helpers import write_csv
+from tests.helpers import lines_frame, write_csv
 
 # Made-up deliveries for the test.
 HEADER = "order_id,customer_id,product,category,quantity,price,total,discount_percent,discount_amount,order_date,ship_date"
@@ -13,6 +16,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_of_a_day_stay_spread_while_types_are_inferred(spark, scratch):
+    write_csv(f"{scratch}/raw", "01-01-2025", "a.csv", TEXT)
+    assert "SortMergeJoin" not in _plan(CsvDayFolders(spark, f"{scratch}/raw").transformed())
+    landed = Deliveries(lines_frame(spark, {("01-01-2025", "a.csv"): TEXT}), copies=False)
+    assert "SortMergeJoin" not in _plan(landed.transformed())
+
+
+def test_numbers_are_told_as_by_a_cast(spark):
+    texts = ["1", " 1.5 ", "-2e-3", "+.5", "1e+5", "NaN", "nan", "Infinity", "-inf", "1d", "0x1p-3", "", " ", "-", "Iron Lamp", "2025-01-02",
+             "1-2", "n/a", "1,234.50", "$12.50", "\t7", "SAVE10", "e5", "infinite", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select("t", F.coalesce(is_number(F.col("t")), F.lit(False)).alias("told"), parse_double(F.col("t")).isNotNull().alias("cast")).collect()
+    assert [(r.t, r.told) for r in got] == [(r.t, r.cast) for r in got]
+
+
 def test_many_files_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
     write_csv(scratch, "01-01-2025", "a.csv", TEXT)
     assert few_files(spark, scratch)
