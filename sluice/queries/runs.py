@@ -35,7 +35,7 @@ def source_until(spark: SparkSession, root: str, until: dt.date | None = None, s
     if until is None and since is None:
         return full
     keep = full.batch_folders(until=until, since=since)
-    return Deliveries(snap.lines, landing_uri=full.landing_uri, folders=keep)
+    return snap.deliveries(folders=keep)
 
 
 def bootstrap_job(spark: SparkSession, root: str) -> tuple[DailyJob, DataFrame]:
@@ -58,7 +58,7 @@ def bootstrap_run(spark: SparkSession, root: str) -> DataFrame:
 def declared_schema_run(spark: SparkSession, root: str) -> DataFrame:
     """The current state after a first run with declared types: a whole number as key, measures as double, all else as delivered."""
     job = new_job(spark, "declared", rules=replace(SALES, infer=False))
-    job.run(Deliveries(Snapshot(spark, root).lines, rules=job.rules))
+    job.run(Snapshot(spark, root, job.rules).deliveries())
     table, late = job.silver.read(), ["promo_code", "sales_channel"]
     table = table.withColumns({c: F.lit(None).cast("string") for c in late if c not in table.columns})
     return table.select("order_id", "customer_id", "product", "category", "quantity", "price", "total", "discount_percent",
@@ -119,7 +119,8 @@ def daily_runs_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     _, plan = arrival_plan(spark, root)
     read = plan.filter("read").select("folder", "file_name")
     rows = Snapshot(spark, root).deliveries().transformed()
-    kept = rows.join(read, ["folder", "file_name"], "left_semi")
+    # One row per file: sent to every task, so that the rows are shuffled by order alone.
+    kept = rows.join(F.broadcast(read), ["folder", "file_name"], "left_semi")
     state = latest_per_key(kept, "order_id", ("sale_date",), ("file_path", "line_no"))
     return state.select("order_id", "customer_id", "product", "category", "quantity", "price", "total",
                         "discount_percent", "order_date", "ship_date", "sale_date", "final_price", "file_name")
@@ -149,6 +150,6 @@ def late_file_backfill(spark: SparkSession, root: str) -> DataFrame:
     full = snap.deliveries()
     _, plan = arrival_plan(spark, root)
     seen = plan.filter("read").select("folder", "file_name")
-    job.run(Deliveries(snap.lines.join(seen, ["folder", "file_name"], "left_semi"), landing_uri=full.landing_uri))
+    job.run(snap.deliveries(files=seen))
     found = job.backfill(full)
     return found.select(F.concat_ws("/", "folder", "file_name").alias("path"), "line_no", "order_id", "sale_date", "outcome")

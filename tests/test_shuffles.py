@@ -2,6 +2,7 @@
 
 
 from sluice.functions.measures import is_number, parse_double
+from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.sources.landed import Deliveries
 from sluice.streaming.files import few_files, file_flat, text_files
@@ -23,6 +24,16 @@ def test_rows_of_a_day_stay_spread_while_types_are_inferred(spark, scratch):
     assert "SortMergeJoin" not in _plan(landed.transformed())
 
 
+def test_lines_of_a_snapshot_are_not_shuffled_to_find_copies(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    text = HEADER + "".join(f"\n{i},C,P,K,1,1,10,0,0,2025-01-01," for i in range(cores))
+    lines = lines_frame(spark, {("01-01-2025", "a.csv"): text})
+    lines.write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/delivery_lines.parquet")
+    source = Snapshot(spark, scratch).deliveries()
+    assert "Exchange" not in _plan(source.lines)
+    assert source.transformed().count() == cores
+
+
 def test_numbers_are_told_as_by_a_cast(spark):
     texts = ["1", " 1.5 ", "-2e-3", "+.5", "1e+5", "NaN", "nan", "Infinity", "-inf", "1d", "0x1p-3", "", " ", "-", "Iron Lamp", "2025-01-02",
              "1-2", "n/a", "1,234.50", "$12.50", "\t7", "SAVE10", "e5", "infinite", None]
