@@ -2,6 +2,7 @@
 
 
 from sluice.functions.measures import is_number, parse_double
+from sluice.operators.merge import latest_per_key
 from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.sources.landed import Deliveries
@@ -34,6 +35,13 @@ def test_lines_of_a_snapshot_are_not_shuffled_to_find_copies(spark, scratch):
     assert source.transformed().count() == cores
 
 
+def test_the_latest_row_is_found_with_one_sort(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 1, "c"), (None, 1, "c")], "order_id long, sale_date int, v string")
+    latest = latest_per_key(rows)
+    assert _plan(latest).count("Sort [") == 1
+    assert sorted(r.v for r in latest.collect()) == ["b", "c", "c"]
+
+
 def test_numbers_are_told_as_by_a_cast(spark):
     texts = ["1", " 1.5 ", "-2e-3", "+.5", "1e+5", "NaN", "nan", "Infinity", "-inf", "1d", "0x1p-3", "", " ", "-", "Iron Lamp", "2025-01-02",
              "1-2", "n/a", "1,234.50", "$12.50", "\t7", "SAVE10", "e5", "infinite", None]
