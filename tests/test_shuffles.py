@@ -2,6 +2,7 @@
 
 
 from sluice.functions.measures import is_number, parse_double
+from sluice.operators.malformed import malformed_lines, well_formed_lines
 from sluice.operators.merge import latest_per_key
 from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
@@ -42,6 +43,15 @@ def test_the_latest_row_is_found_with_one_sort(spark):
     assert sorted(r.v for r in latest.collect()) == ["b", "c", "c"]
 
 
+def test_malformed_lines_meet_their_headers_without_a_shuffle(spark):
+    lines = lines_frame(spark, {("01-01-2025", "a.csv"): "a,b\n1,2\n1\n1,2,3"}).union(
+        spark.createDataFrame([("tmp", "b.csv", 2, "no header")], "folder string, file_name string, line_no int, line string"))
+    found, kept = malformed_lines(lines), well_formed_lines(lines)
+    assert "SortMergeJoin" not in _plan(found) and "SortMergeJoin" not in _plan(kept)
+    assert {r.line for r in found.collect()} == {"1", "1,2,3"}
+    assert {r.line for r in kept.collect()} == {"a,b", "1,2", "no header"}
+
+
 def test_numbers_are_told_as_by_a_cast(spark):
     texts = ["1", " 1.5 ", "-2e-3", "+.5", "1e+5", "NaN", "nan", "Infinity", "-inf", "1d", "0x1p-3", "", " ", "-", "Iron Lamp", "2025-01-02",
              "1-2", "n/a", "1,234.50", "$12.50", "\t7", "SAVE10", "e5", "infinite", None]
