@@ -8,7 +8,7 @@ from sluice.operators.merge import latest_per_key
 from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.sources.landed import Deliveries
-from sluice.streaming.files import few_files, file_flat, text_files
+from sluice.streaming.files import few_files, file_flat, run_until_done, text_files, whole_files
 from tests.helpers import lines_frame, write_csv
 
 # Made-up deliveries for the test.
@@ -68,3 +68,12 @@ def test_many_files_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
     assert not few_files(spark, scratch)
     rows = file_flat(text_files(spark, scratch), names=["order_id"], spread=False)
     assert "Exchange" not in _plan(rows) and sorted(r._raw_order_id for r in rows.collect()) == ["1", "2"]
+
+
+def test_files_of_a_stream_are_not_looked_up_one_task_each(spark, scratch):
+    write_csv(f"{scratch}/landing", "01-01-2025", "a.csv", TEXT)
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(key)
+    stream = whole_files(spark, f"{scratch}/landing").writeStream.foreachBatch(lambda *_: seen.append(spark.conf.get(key)))
+    run_until_done(spark, stream, f"{scratch}/checkpoint")
+    assert seen == [str(spark.sparkContext.defaultParallelism)] and spark.conf.get(key) == before
