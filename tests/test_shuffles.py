@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from sluice.functions.measures import is_number, parse_double
 from sluice.operators.malformed import malformed_lines, well_formed_lines
 from sluice.operators.merge import latest_per_key
+from sluice.plans.runs import DailyJob, JobConfig
 from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.sources.landed import Deliveries
@@ -70,6 +71,14 @@ def test_many_files_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
     assert "Exchange" not in _plan(rows) and sorted(r._raw_order_id for r in rows.collect()) == ["1", "2"]
 
 
+def test_text_that_stays_as_it_is_gets_no_conversion(spark, scratch):
+    promo = f"{HEADER},promo_code\n1,C,P,K,1,1,10,0,0,2025-01-01,,007"
+    source = Deliveries(lines_frame(spark, {("01-01-2025", "a.csv"): promo}), copies=False)
+    rows = DailyJob(spark, JobConfig(f"{scratch}/job", "unused")).stage(source, ["01-01-2025"], f"{scratch}/rows")
+    assert "_kind_promo_code" in _plan(rows) and "_kind_product" not in _plan(rows)
+    assert [(r.product, r.promo_code) for r in rows.collect()] == [("P", "7")]
+
+
 def test_files_of_a_stream_are_not_looked_up_one_task_each(spark, scratch):
     write_csv(f"{scratch}/landing", "01-01-2025", "a.csv", TEXT)
     key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
