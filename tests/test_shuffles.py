@@ -71,6 +71,15 @@ def test_many_files_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
     assert "Exchange" not in _plan(rows) and sorted(r._raw_order_id for r in rows.collect()) == ["1", "2"]
 
 
+def test_short_lines_have_a_cell_for_each_column_of_the_parser(spark, scratch):
+    # Made-up lines: one ends in an open quote, one has too few cells, one too many.
+    write_csv(scratch, "01-01-2025", "a.csv", 'a,b,c\n1,2,\n1,"2,\n1\n1,2,3,4\n"x,y",,""')
+    rows = file_flat(text_files(spark, scratch), names=["a", "b", "c"], spread=False)
+    assert "repeat(,, (32 - size(" in _plan(rows)
+    assert [(r._raw_a, r._raw_b, r._raw_c) for r in rows.orderBy("line_no").collect()] == [
+        ("1", "2", None), ("1", "2,", None), ("1", None, None), ("1", "2", "3"), ("x,y", None, None)]
+
+
 def test_text_that_stays_as_it_is_gets_no_conversion(spark, scratch):
     promo = f"{HEADER},promo_code\n1,C,P,K,1,1,10,0,0,2025-01-01,,007"
     source = Deliveries(lines_frame(spark, {("01-01-2025", "a.csv"): promo}), copies=False)
