@@ -57,3 +57,11 @@ def test_ids_may_be_text(spark):
     frame = spark.createDataFrame(rows, "text_id string, body string")
     found = passages.without_repeated_passages(frame, "text_id", "body", passage=4, phrase=2)
     assert sorted(map(tuple, found.collect())) == plain(rows, 4)
+
+
+def test_repeated_passages_are_not_sent_to_every_executor(spark):
+    frame = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four six")], "doc_id long, text string")
+    found = passages.without_repeated_passages(frame, passage=4, phrase=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id" in plan and "BroadcastHashJoin [id" not in plan
+    assert sorted(row.n_removed for row in found.collect()) == [0, 4]
