late_file_backfill: load warehouse days without sorting all rows of a task

Symptom: late_file_backfill spills to disk while it loads days into the warehouse, as each task sorts all rows it reads by day first.
Evidence: the plans of a run on 0.01 GB have 20 sorts, two of them for the warehouse loads; a load's tasks are as large as the files they read, so the sort grows with them.
Fix: each task keeps one file open per day, up to 32, and sorts only the rows that follow after those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3716 -> 3177 s, shuffle 12.03 -> 12.01 GB, spill 0.43 -> 0.00 GB, read 11.55 -> 11.55 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 17628 -> 15904 s, shuffle 89.62 -> 89.53 GB, spill 22.65 -> 4.99 GB, read 69.87 -> 69.86 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 1074 -> 923 MB; with hot keys, at 1 GB of input CPU 3032 -> 3511 s, shuffle 12.02 -> 12.01 GB, spill 0.58 -> 0.15 GB, read 11.55 -> 11.55 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -21,6 +21,9 @@ from sluice.plans.store import list_dirs, path_exists, read_text, write_text
 
 _PREFIX = "v"
 
+#: Files that a writing task keeps open. With Spark's default sizes a task reads no more small files than this.
+OPEN_DAYS = 32
+
 
 @dataclass
 class VersionedTable:
@@ -181,14 +184,21 @@ class WarehouseTable:
         self._select(gold).write.insertInto(self.name)
 
     def replace_days(self, gold: DataFrame) -> None:
-        """Overwrite exactly the days present in ``gold``; other days stay. Repeatable."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        """Overwrite exactly the days present in ``gold``; other days stay. Repeatable.
+
+        Each task keeps a file open per day. Otherwise Spark would first sort all
+        rows that a task reads by day, and spill them where they don't fit in
+        memory. Only what follows after ``OPEN_DAYS`` days is sorted.
+        """
+        settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)}
+        old = {key: self.spark.conf.get(key) for key in settings}
         try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
             self._select(gold).write.insertInto(self.name, overwrite=True)
         finally:
-            self.spark.conf.set(key, old)
+            for key, value in old.items():
+                self.spark.conf.set(key, value)
 
     def clear_day(self, day) -> None:
         """Empty one day's partition, as after a failed load."""

@@ -1,11 +1,15 @@
 """Rows are shuffled only where a key needs it, whatever the number of folders, files and headers."""
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import functions as F
 
 from sluice.functions.measures import is_number, parse_double
 from sluice.operators.malformed import malformed_lines, well_formed_lines
 from sluice.operators.merge import latest_per_key
 from sluice.plans.runs import DailyJob, JobConfig
+from sluice.plans.tables import OPEN_DAYS, WarehouseTable
 from sluice.sources import Snapshot
 from sluice.sources.csvfiles import CsvDayFolders
 from sluice.sources.landed import Deliveries
@@ -95,3 +99,26 @@ def test_files_of_a_stream_are_not_looked_up_one_task_each(spark, scratch):
     stream = whole_files(spark, f"{scratch}/landing").writeStream.foreachBatch(lambda *_: seen.append(spark.conf.get(key)))
     run_until_done(spark, stream, f"{scratch}/checkpoint")
     assert seen == [str(spark.sparkContext.defaultParallelism)] and spark.conf.get(key) == before
+
+
+def test_days_are_loaded_without_sorting_the_rows_of_a_task(spark, scratch, monkeypatch):
+    table, plans, select = WarehouseTable(spark, f"loaded_{uuid.uuid4().hex[:10]}", f"{scratch}/warehouse"), [], WarehouseTable._select
+
+    def explained(self, gold):
+        select(self, gold).createOrReplaceTempView("days_to_load")
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {self.name} SELECT * FROM days_to_load").first()[0])
+        return select(self, gold)
+
+    monkeypatch.setattr(WarehouseTable, "_select", explained)
+    # More days than a task keeps open, met in turns; one row has no key, another no day.
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(OPEN_DAYS + 8)]
+    rows = [(i, f"{i}", day) for i in range(3) for day in days] + [(None, None, days[0]), (7, "no day", None)]
+    gold = spark.createDataFrame(rows, "order_id bigint, customer_id string, sale_date date").coalesce(1)
+    table.ensure(gold.schema)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table.replace_days(gold)
+    table.replace_days(gold.where(F.col("sale_date") == days[1]).limit(2))
+    assert "WriteFiles" in plans[0] and "Sort [" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    left = [r for r in rows if r != (2, "2", days[1])]
+    assert sorted(map(repr, map(tuple, table.rows().collect()))) == sorted(map(repr, left))
