@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from sluice.functions import batch_label, clamp, marker_key, parse_batch_date, parse_marker_key
 from sluice.operators.batches import classify_batches, listing_from_store
 from sluice.operators.gold import read_gold, write_gold
+from sluice.operators.merge import duplicate_keys
 from sluice.operators.warehouse import conform, warehouse_type
 from sluice.plans.runs import DailyJob, JobConfig
 from sluice.plans.tables import Ledger
@@ -229,3 +230,16 @@ def test_days_of_a_run_that_died_before_loading_are_loaded_next_time(spark, scra
     counts = {r.sale_date: r["count"] for r in job.warehouse.rows().groupBy("sale_date").count().collect()}
     assert counts == {dt.date(2025, 1, d): 1 for d in (1, 2, 3)}
     assert job.ledger.days("sales") == set(counts)
+
+
+def test_only_repeated_keys_are_counted_before_a_run_is_refused(spark, scratch, monkeypatch):
+    job, counted = _job(spark, scratch, "repeats"), []
+    monkeypatch.setattr("sluice.plans.runs.duplicate_keys", lambda rows, keys: counted.append(rows.count()) or duplicate_keys(rows, keys))
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    # Rows without a key or a day may repeat, and a key may come again on another day.
+    rows = [(1, first), (1, second), (2, first), (None, first), (None, first), (3, None), (3, None)]
+    frame = lambda found: spark.createDataFrame(found, "order_id bigint, sale_date date")
+    job.refuse_duplicates(frame(rows))
+    with pytest.raises(ValueError, match="order_id 1 occurs 3 times on 2025-01-02"):
+        job.refuse_duplicates(frame([*rows, (1, second), (1, second)]))
+    assert counted == [0, 3]
